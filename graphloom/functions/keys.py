@@ -15,6 +15,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from graphloom.session import ship_module
+
+# Executors may not have this package installed: send this module's code with
+# the tasks that use it.
+ship_module(__name__)
+
 # Java regex: optional minus, ASCII digits, then the true end of input (\z, so a
 # trailing newline is not accepted the way "$" would accept it).
 INT_KEY_PATTERN = r"^-?[0-9]+\z"

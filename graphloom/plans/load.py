@@ -141,3 +141,110 @@ def dry_run(spark: SparkSession, folder: str) -> DataFrame:
         )
         counted = part if counted is None else counted.unionByName(part)
     return counted
+
+
+def _payload_schema(spark: SparkSession, folder: str, table: str) -> str:
+    """The landing table's columns, as a schema for parsing saved payloads."""
+    fields = landing_table(spark, folder, table).schema.fields
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+
+
+def replay_failures(spark: SparkSession, folder: str, failures: DataFrame) -> tuple[DataFrame, dict]:
+    """Retry saved failures: ``label, payload, key, status, reason, attempt`` per
+    distinct (label, payload), plus the loads of the rows that now pass.
+
+    A payload is the refused source row as JSON.  Account rows need a valid
+    integer key and an age within int8 (or null); follow rows need valid
+    endpoint keys and a rank.
+    """
+    from graphloom.functions.keys import int_key_reason, parse_int_key
+
+    distinct = failures.groupBy("label", "payload").agg(F.max("attempt").alias("attempt"))
+    account_schema_ = _payload_schema(spark, folder, "account_rows")
+    follow_schema_ = _payload_schema(spark, folder, "follow_rows")
+    acc = distinct.where(F.col("label") == "account").withColumn("p", F.from_json("payload", account_schema_))
+    acc_reason = F.coalesce(
+        F.when(F.col("p").isNull(), F.lit("payload is not json")),
+        F.when(int_key_reason(F.col("p.acct_key")).isNotNull(),
+               F.concat(F.lit("id: "), int_key_reason(F.col("p.acct_key")))),
+        F.when(F.col("p.age").isNotNull() & ~F.col("p.age").between(-128, 127), F.lit("age out of range for int8")),
+    )
+    acc_status = acc.select(
+        "label", "payload",
+        parse_int_key(F.col("p.acct_key")).cast("string").alias("key"),
+        acc_reason.alias("reason"), "attempt", "p",
+    )
+    fol = distinct.where(F.col("label") == "follow").withColumn("p", F.from_json("payload", follow_schema_))
+    fol_reason = F.coalesce(
+        F.when(F.col("p").isNull(), F.lit("payload is not json")),
+        F.when(int_key_reason(F.col("p.src_key")).isNotNull(),
+               F.concat(F.lit("src: "), int_key_reason(F.col("p.src_key")))),
+        F.when(int_key_reason(F.col("p.dst_key")).isNotNull(),
+               F.concat(F.lit("dst: "), int_key_reason(F.col("p.dst_key")))),
+        F.when(F.col("p.rank").isNull(), F.lit("rank: null")),
+    )
+    fol_key = F.concat(
+        parse_int_key(F.col("p.src_key")).cast("string"), F.lit("->"),
+        parse_int_key(F.col("p.dst_key")).cast("string"), F.lit("@"), F.col("p.rank").cast("string"),
+    )
+    fol_status = fol.select("label", "payload", fol_key.alias("key"), fol_reason.alias("reason"), "attempt", "p")
+    def finish(df: DataFrame) -> DataFrame:
+        return df.select(
+            "label", "payload", "key",
+            F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("failed")).alias("status"),
+            "reason", (F.col("attempt") + 1).cast("int").alias("attempt"),
+        )
+    status = finish(acc_status).unionByName(finish(fol_status))
+    passing_accounts = acc_status.where(F.col("reason").isNull()).select("p.*")
+    passing_follows = fol_status.where(F.col("reason").isNull()).select("p.*")
+    loads = {
+        "account": load_vertices(passing_accounts, ACCOUNT, account_schema(spark, folder)),
+        "follow": load_edges(passing_follows, FOLLOW, FOLLOW_SCHEMA),
+    }
+    return status, loads
+
+
+def _merge_into(store: GraphStore, kind: str, label: str, rows: DataFrame, key: list[str]) -> DataFrame:
+    from graphloom.operators.mutations import upsert
+
+    if store.exists(kind, label):
+        return store.write(kind, label, upsert(store.read(kind, label), rows, key))
+    return store.write(kind, label, rows)
+
+
+def replay_into(store: GraphStore, spark: SparkSession, folder: str, failures: DataFrame) -> DataFrame:
+    """Replay saved failures into the store's label tables; save what fails again."""
+    status, loads = replay_failures(spark, folder, failures)
+    status = store.write("replay", "status", status)
+    _merge_into(store, "vertex", "account", loads["account"].table, ["id"])
+    _merge_into(store, "edge", "follow", loads["follow"].table, ["src", "dst", "rank"])
+    store.write("quarantine", "replay", status.where(F.col("status") == "failed"))
+    return status
+
+
+def failure_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Retry the saved load failures once; returns one status row per distinct payload."""
+    store = GraphStore(spark, work_dir(spark, "failure-replay"))
+    return replay_into(store, spark, folder, landing_table(spark, folder, "load_failures"))
+
+
+def graph_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole load: accounts, then follows and payments, then one replay of saved
+    failures; rows per (label, status) with a nonzero count."""
+    store = GraphStore(spark, work_dir(spark, "graph-load"))
+    parts = []
+    for load_ in (accounts(spark, folder), follows(spark, folder), payments(spark, folder)):
+        table = store.write(load_.kind, load_.label, load_.table)
+        rejects = store.write("quarantine", load_.label, load_.rejects)
+        parts.append(table.groupBy().count().select(F.lit(load_.label).alias("label"),
+                                                    F.lit("loaded").alias("status"), F.col("count").alias("rows")))
+        parts.append(rejects.groupBy().count().select(F.lit(load_.label).alias("label"),
+                                                      F.lit("rejected").alias("status"), F.col("count").alias("rows")))
+    status = replay_into(store, spark, folder, landing_table(spark, folder, "load_failures"))
+    replayed = status.groupBy("label", F.when(F.col("status") == "loaded", F.lit("replayed"))
+                              .otherwise(F.lit("failed_again")).alias("status")).agg(F.count("*").alias("rows"))
+    report = parts[0]
+    for part in parts[1:]:
+        report = report.unionByName(part)
+    report = report.unionByName(replayed)
+    return report.where(F.col("rows") > 0).select("label", "status", F.col("rows").cast("long").alias("rows"))

@@ -9,13 +9,22 @@ later rounds start from files that survive executor loss.
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
+def ship_module(name: str) -> None:
+    """Pickle the functions of module ``name`` by value when tasks use them, so
+    Python workers need not import this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[name])
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, configuring it from the session.
 
