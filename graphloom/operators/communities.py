@@ -20,8 +20,9 @@ def _min_label_rounds(adj: DataFrame, labels: DataFrame, n_vertices: int,
     """Synchronous minimum-label propagation along ``adj`` (src -> dst).
 
     Only vertices whose label changed in the last round send messages, so late
-    rounds touch a shrinking frontier.  Stops when nothing changes or after
-    ``max_iter`` rounds.
+    rounds touch a shrinking frontier.  Each round costs one job: counting the
+    improved labels also computes the round's new label table.  Stops when
+    nothing changes or after ``max_iter`` rounds.
     """
     changed = labels
     rounds = 0
@@ -45,6 +46,7 @@ def _min_label_rounds(adj: DataFrame, labels: DataFrame, n_vertices: int,
                 "id", F.coalesce("new", "label").alias("label")
             ),
             replaces=labels,
+            lazy=True,
         )
         changed = better
     return labels
@@ -77,33 +79,33 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     state = RoundState()
-    e = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     vertices = vertices_of(edges)
     n = vertices.count()
     remaining = cut_lineage(vertices)
-    remaining_edges = cut_lineage(e)
+    remaining_edges = cut_lineage(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    n_left = n
     found = []
 
     def restrict(edge_table: DataFrame, alive: DataFrame) -> DataFrame:
-        return cut_lineage(
+        return (
             edge_table.join(alive.withColumnRenamed("id", "src"), "src", "left_semi")
             .join(alive.withColumnRenamed("id", "dst"), "dst", "left_semi")
             .select("src", "dst")
         )
 
-    while True:
+    while n_left:
         # 1. trimming: a vertex without a remaining in- or out-edge is alone
         while True:
             outs = remaining_edges.select(F.col("src").alias("id")).distinct()
             ins = remaining_edges.select(F.col("dst").alias("id")).distinct()
-            both = outs.join(ins, "id")
-            trimmed = cut_lineage(remaining.join(both, "id", "left_anti"))
-            if trimmed.isEmpty():
+            kept = cut_lineage(outs.join(ins, "id"))
+            n_kept = kept.count()
+            if n_kept == n_left:
                 break
-            found.append(trimmed.select("id", F.col("id").alias("component")))
-            remaining = cut_lineage(remaining.join(trimmed, "id", "left_anti"))
-            remaining_edges = restrict(remaining_edges, remaining)
-        if remaining.isEmpty():
+            found.append(remaining.join(kept, "id", "left_anti").select("id", F.col("id").alias("component")))
+            remaining, n_left = kept, n_kept
+            remaining_edges = cut_lineage(restrict(remaining_edges, remaining))
+        if not n_left:
             break
         # 2. forward colouring: smallest id that reaches each vertex
         colours = cut_lineage(
@@ -118,7 +120,7 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
             .where(F.col("cs") == F.col("cd"))
             .select("src", "dst", F.col("cs").alias("colour"))
         )
-        reached, _ = state.keep(
+        reached = cut_lineage(
             colours.where(F.col("id") == F.col("label")).select("id", F.col("label").alias("colour"))
         )
         frontier = reached
@@ -132,12 +134,13 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
             frontier, n_new = state.keep(step, replaces=frontier if frontier is not reached else None)
             if not n_new:
                 break
-            reached, _ = state.keep(reached.unionByName(frontier), replaces=reached)
+            reached, _ = state.keep(reached.unionByName(frontier), replaces=reached, lazy=True)
         members = cut_lineage(reached.select("id", F.col("colour").alias("component")))
         found.append(members)
         # 4. remove the found components
         remaining = cut_lineage(remaining.join(members, "id", "left_anti"))
-        remaining_edges = restrict(remaining_edges, remaining)
+        n_left = remaining.count()
+        remaining_edges = cut_lineage(restrict(remaining_edges, remaining))
     state.release()
     if not found:
         return spark.createDataFrame([], "id bigint, component bigint")

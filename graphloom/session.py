@@ -90,21 +90,22 @@ def fits_broadcast(spark: SparkSession, rows: int, row_bytes: int) -> bool:
 class RoundState:
     """State of an iterative job, kept cheap to reuse and safe to lose.
 
-    ``keep`` persists a round's frame and materialises it with one count; every
-    ``interval`` kept frames it checkpoints instead, which truncates the
-    lineage.  A lost executor therefore recomputes at most ``interval`` rounds,
-    and no plan grows beyond ``interval`` rounds of operators.  The frame a
-    round replaces is released once the new one is stored.
-
-    ``lazy=True`` marks a frame for caching without an action; it suits a
-    linear chain (each round reads only the previous one), where the frames
-    replaced along the chain are released at the chain's next stored round.
+    ``keep`` checkpoints a round's frame (one job that also counts it), so the
+    stored frame depends on files only: a lost executor never recomputes
+    earlier rounds and no plan grows with the round count.
+
+    ``lazy=True`` only marks the frame for caching, for a linear chain where
+    each round reads the previous one and the next stored round computes it as
+    a side effect; every ``interval``-th kept frame is checkpointed even when
+    lazy, which bounds the chain.  Cached frames are released only when a
+    checkpointed frame replaces their chain: releasing a cached frame that a
+    live cached frame still depends on would drop the dependent's cache too.
     """
 
     def __init__(self, interval: int = 4):
         self.interval = max(1, int(interval))
         self.rounds = 0
-        self._pending: list[DataFrame] = []
+        self._chain: dict[int, list[DataFrame]] = {}
         self._static: list[DataFrame] = []
         self._live: list[DataFrame] = []
 
@@ -112,23 +113,19 @@ class RoundState:
              lazy: bool = False) -> tuple[DataFrame, int | None]:
         """Store ``df`` as a round's state; returns it and its row count (None when lazy)."""
         self.rounds += 1
+        ancestors: list[DataFrame] = []
         if replaces is not None:
-            self._pending.append(replaces)
-        if self.rounds % self.interval == 0:
+            ancestors = self._chain.pop(id(replaces), []) + [replaces]
+        if not lazy or self.rounds % self.interval == 0:
             out = cut_lineage(df)
             n = out.count()
-        elif lazy:
-            out = df.persist(StorageLevel.MEMORY_AND_DISK)
-            self._live.append(out)
-            return out, None
-        else:
-            out = df.persist(StorageLevel.MEMORY_AND_DISK)
-            n = out.count()
-            self._live.append(out)
-        for old in self._pending:
-            old.unpersist()
-        self._pending = []
-        return out, n
+            for old in ancestors:
+                old.unpersist()
+            return out, n
+        out = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._chain[id(out)] = ancestors
+        self._live.append(out)
+        return out, None
 
     def hold(self, df: DataFrame) -> DataFrame:
         """Persist a frame reused by every round (released by ``release``)."""
@@ -138,6 +135,6 @@ class RoundState:
 
     def release(self) -> None:
         """Release every frame this state cached (call once the result is stored)."""
-        for df in self._pending + self._static + self._live:
+        for df in self._static + self._live:
             df.unpersist()
-        self._pending, self._static, self._live = [], [], []
+        self._chain, self._static, self._live = {}, [], []
