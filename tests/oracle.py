@@ -29,7 +29,8 @@ def _norm(v, digits: int):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((_norm(k, digits), _norm(x, digits)) for k, x in v.items()))
+        # a DuckDB struct: its fields in declared order, like a Spark Row
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, bytearray):
         return bytes(v)
     if isinstance(v, datetime):
