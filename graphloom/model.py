@@ -14,7 +14,7 @@ property, and how text keys become ids (``policy``: None for integer keys,
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,7 +88,9 @@ class VertexMapping:
     ``fields`` pairs each source field with the property it feeds; when the
     property name is None the source name is kept.  ``order_by`` names source
     columns that pick the surviving row among rows of the same id (greatest
-    wins).
+    wins); remaining ties go to the greatest converted values, or, with
+    ``raw_tie_break``, first to the greatest raw row compared column by column
+    as text.
     """
 
     label: str
@@ -97,6 +99,7 @@ class VertexMapping:
     policy: str | None = None
     id_as_prop: bool = False
     order_by: tuple[str, ...] = ()
+    raw_tie_break: bool = False
     batch: int = 1000
     partitions: int = 0
 
@@ -125,9 +128,9 @@ class EdgeMapping:
     rank_as_prop: bool = False
     require_rank: bool = True
     order_by: tuple[str, ...] = ()
+    raw_tie_break: bool = False
     batch: int = 1000
     partitions: int = 0
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def props(self) -> list[tuple[str, str]]:
         return [(src, prop or src) for src, prop in self.fields]

@@ -32,7 +32,7 @@ def _key(df: DataFrame, field: str, policy: str | None) -> tuple[Column, Column]
     if policy == "hash":
         text = raw.cast("string")
         return keys.hash_key(text), F.when(text.isNull(), F.lit(keys.NULL_KEY))
-    raise ValueError(f"key policy {policy!r} needs a dictionary; use assign_surrogate_ids")
+    raise ValueError(f"key policy {policy!r} needs a key dictionary; see graphloom.plans.conversions.extend_dictionary")
 
 
 def _props(df: DataFrame, pairs: list[tuple[str, str]], schema: LabelSchema):
@@ -48,10 +48,13 @@ def _props(df: DataFrame, pairs: list[tuple[str, str]], schema: LabelSchema):
     return values, fails
 
 
-def _raw_order(df: DataFrame, order_by: tuple[str, ...]) -> Column:
-    """Order of rows of one key: ``order_by`` columns, then the raw row as text."""
+def _raw_order(df: DataFrame, order_by: tuple[str, ...], raw: bool) -> Column:
+    """Order of rows of one key: ``order_by`` columns, then (if ``raw``) the raw row as text."""
     parts = [F.col(c).alias(f"o{i}") for i, c in enumerate(order_by)]
-    parts += [F.col(c).cast("string").alias(f"r{i}") for i, c in enumerate(df.columns)]
+    if raw:
+        parts += [F.col(c).cast("string").alias(f"r{i}") for i, c in enumerate(df.columns)]
+    if not parts:
+        parts = [F.lit(0).alias("o")]
     return F.struct(*parts)
 
 
@@ -69,7 +72,7 @@ def map_vertices(df: DataFrame, mapping: VertexMapping, schema: LabelSchema) ->
         *values,
         reason.alias(REASON),
         F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias(PAYLOAD),
-        _raw_order(df, mapping.order_by).alias(ORDER),
+        _raw_order(df, mapping.order_by, mapping.raw_tie_break).alias(ORDER),
     )
 
 
@@ -115,7 +118,7 @@ def map_edges(df: DataFrame, mapping: EdgeMapping, schema: LabelSchema | None) -
         *values,
         reason.alias(REASON),
         F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias(PAYLOAD),
-        _raw_order(df, mapping.order_by).alias(ORDER),
+        _raw_order(df, mapping.order_by, mapping.raw_tie_break).alias(ORDER),
     )
 
 

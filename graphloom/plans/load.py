@@ -34,6 +34,7 @@ ACCOUNT = VertexMapping(
         ("tier", None),
     ),
     order_by=("updated_at",),
+    raw_tie_break=True,
 )
 
 FOLLOW = EdgeMapping(

@@ -169,3 +169,75 @@ def label_propagation(edges, rounds):
                 new[v] = label[v]
         label = new
     return label
+
+
+def louvain(edges, max_iter=20, internal_iter=10, tol=0.5):
+    """Multi-level Louvain with simultaneous moves, as the library specifies it.
+
+    ``edges`` are ``(a, b, w)`` with positive ``w``.  Returns id -> super-vertex.
+    """
+    m = sum(w for _, _, w in edges)
+    members = {v: v for v in vertices(edges)}
+    level_edges = list(edges)
+    inner = {v: 0.0 for v in members}
+    level = 0
+    while True:
+        verts = sorted(inner)
+        strength = defaultdict(float)
+        for a, b, w in level_edges:
+            strength[a] += w
+            strength[b] += w
+        k = {v: inner[v] + strength[v] for v in verts}
+        cid = {v: v for v in verts}
+        moved_rounds = 0
+        for _ in range(internal_iter):
+            tot = defaultdict(float)
+            for v in verts:
+                tot[cid[v]] += k[v]
+            k_in = defaultdict(lambda: defaultdict(float))
+            for a, b, w in level_edges:
+                k_in[a][cid[b]] += w
+                k_in[b][cid[a]] += w
+            chosen = {}
+            for v in verts:
+                best = None
+                for c, x in k_in[v].items():
+                    t = tot[c] - (k[v] if c == cid[v] else 0.0)
+                    g = round(x - t * k[v] / m, 9)
+                    if best is None or g > best[0] or (g == best[0] and c < best[1]):
+                        best = (g, c)
+                chosen[v] = best[1] if best is not None and best[0] > tol else cid[v]
+            if all(chosen[v] == cid[v] for v in verts):
+                break
+            moved_rounds += 1
+            pairs = [(v, chosen[v]) for v in verts]
+            comp = weak_components(pairs)
+            cid = {v: comp[v] for v in verts}
+        if moved_rounds == 0 or level >= max_iter:
+            break
+        members = {o: cid[s] for o, s in members.items()}
+        new_inner = defaultdict(float)
+        for v in verts:
+            new_inner[cid[v]] += inner[v]
+        summed = defaultdict(float)
+        for a, b, w in level_edges:
+            ca, cb = cid[a], cid[b]
+            if ca == cb:
+                new_inner[ca] += 2 * w
+            else:
+                summed[(min(ca, cb), max(ca, cb))] += w
+        inner = dict(new_inner)
+        level_edges = [(a, b, w) for (a, b), w in summed.items()]
+        level += 1
+    return members
+
+
+def same_partition(a, b):
+    """True when two id -> label maps group the ids the same way."""
+    if a.keys() != b.keys():
+        return False
+    pairs = {}
+    for v in a:
+        if pairs.setdefault(a[v], b[v]) != b[v]:
+            return False
+    return len(set(pairs.values())) == len(pairs)

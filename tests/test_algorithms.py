@@ -140,3 +140,27 @@ def test_weighted_betweenness_prefers_light_paths(spark):
     e = edges_df(spark, [(1, 2, 1.0), (2, 3, 1.0), (1, 3, 5.0)])
     got = as_map(betweenness.weighted_betweenness(e, 5))
     assert got == {1: pytest.approx(0.0), 2: pytest.approx(1.0), 3: pytest.approx(0.0)}
+
+
+@pytest.mark.parametrize("seed", [11, 12, 13])
+def test_louvain_matches_model(spark, seed):
+    import random
+
+    from graphs import louvain as louvain_model
+    from graphs import same_partition
+
+    rng = random.Random(seed)
+    edges = [(a, b, float(rng.randint(1, 4))) for a, b in random_graph(seed, n=16, m=40)]
+    got = as_map(communities.louvain(edges_df(spark, edges), 20, 10, 0.5))
+    assert same_partition(got, louvain_model(edges, 20, 10, 0.5))
+
+
+def test_louvain_on_follow_graph_matches_model(spark, tiny):
+    from graphs import louvain as louvain_model
+    from graphs import same_partition
+
+    from graphloom.plans.follow_graph import follow_louvain, weighted_follow_graph
+
+    edges = [(r.src, r.dst, r.weight) for r in weighted_follow_graph(spark, tiny).collect()]
+    got = as_map(follow_louvain(spark, tiny))
+    assert same_partition(got, louvain_model(edges))
