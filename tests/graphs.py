@@ -241,3 +241,54 @@ def same_partition(a, b):
         if pairs.setdefault(a[v], b[v]) != b[v]:
             return False
     return len(set(pairs.values())) == len(pairs)
+
+
+def weighted_brandes(edges, max_hops):
+    """Least-weight betweenness within each source's view (edges with an endpoint
+    within max_hops - 1 hops of the source), halved, computed per source."""
+    import heapq
+
+    best = {}
+    for a, b, w in edges:
+        if a != b:
+            key = (min(a, b), max(a, b))
+            best[key] = min(best.get(key, w), w)
+    adj = defaultdict(dict)
+    for (a, b), w in best.items():
+        adj[a][b] = w
+        adj[b][a] = w
+    vs = vertices(edges)
+    score = {v: 0.0 for v in vs}
+    for s in vs:
+        h = hops({v: list(adj[v]) for v in vs}, s, max_hops)
+        near = {v for v, d in h.items() if d <= max_hops - 1}
+
+        def usable(u, x):
+            return u in near or x in near
+
+        dist, order, heap = {s: 0.0}, [], [(0.0, s)]
+        done = set()
+        while heap:
+            d, u = heapq.heappop(heap)
+            if u in done:
+                continue
+            done.add(u)
+            order.append(u)
+            for x, w in adj[u].items():
+                if usable(u, x) and (x not in dist or d + w < dist[x]):
+                    dist[x] = d + w
+                    heapq.heappush(heap, (d + w, x))
+        sigma = defaultdict(float)
+        sigma[s] = 1.0
+        for u in order:
+            for x, w in adj[u].items():
+                if usable(u, x) and x in dist and dist[u] + w == dist[x]:
+                    sigma[x] += sigma[u]
+        delta = defaultdict(float)
+        for x in reversed(order):
+            for u, w in adj[x].items():
+                if usable(u, x) and u in dist and dist[u] + w == dist[x]:
+                    delta[u] += sigma[u] / sigma[x] * (1 + delta[x])
+            if x != s:
+                score[x] += delta[x]
+    return {v: x / 2 for v, x in score.items()}

@@ -164,3 +164,18 @@ def test_louvain_on_follow_graph_matches_model(spark, tiny):
     edges = [(r.src, r.dst, r.weight) for r in weighted_follow_graph(spark, tiny).collect()]
     got = as_map(follow_louvain(spark, tiny))
     assert same_partition(got, louvain_model(edges))
+
+
+@pytest.mark.parametrize("seed", [21, 22])
+def test_weighted_betweenness_matches_model(spark, seed):
+    import random
+
+    from graphs import weighted_brandes
+
+    rng = random.Random(seed)
+    edges = [(a, b, float(rng.randint(1, 3))) for a, b in random_graph(seed, n=14, m=34)]
+    want = weighted_brandes(edges, 3)
+    got = as_map(betweenness.weighted_betweenness(edges_df(spark, edges), 3))
+    assert got.keys() == want.keys()
+    for v in want:
+        assert got[v] == pytest.approx(want[v], abs=1e-9)
