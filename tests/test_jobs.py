@@ -181,3 +181,81 @@ def test_pulsar_rejects_zero_or_two_subscriptions():
         feeds.pulsar_subscription(None, None, None)
     with pytest.raises(ValueError):
         feeds.pulsar_subscription("t", ["a"], None)
+
+
+def test_delivery_never_resends(spark, scratch):
+    from graphloom.sinks.delivery import FolderSink, deliver
+
+    batches = spark.createDataFrame([(i, f"statement {i}") for i in range(5)], "batch long, statement string")
+    sent_to = f"{scratch}/sink"
+    first = deliver(batches, FolderSink(sent_to), f"{scratch}/status", rate=1000.0)
+    assert sorted(r.batch for r in first.collect()) == list(range(5))
+    again = deliver(batches, FolderSink(sent_to), f"{scratch}/status", rate=1000.0)
+    assert again.count() == 5
+    assert len(os.listdir(sent_to)) == 5
+
+
+def test_failed_sends_are_recorded(spark, scratch):
+    from graphloom.sinks.delivery import deliver
+
+    def refuse_odd(statement: str) -> None:
+        if statement.endswith(("1", "3")):
+            raise RuntimeError("refused")
+
+    batches = spark.createDataFrame([(i, f"s{i}") for i in range(4)], "batch long, statement string")
+    got = {r.batch: r.status for r in deliver(batches, refuse_odd, f"{scratch}/status").collect()}
+    assert got == {0: "ok", 1: "failed", 2: "ok", 3: "failed"}
+
+
+def test_replay_twice_changes_nothing(spark, tiny, scratch):
+    from graphloom.plans import load
+
+    store = GraphStore(spark, f"{scratch}/g")
+    failures = spark.read.parquet(f"{tiny}/load_failures.parquet")
+    first = sorted(map(tuple, load.replay_into(store, spark, tiny, failures).collect()))
+    accounts = sorted(map(tuple, store.vertices("account").collect()))
+    follows = sorted(map(tuple, store.edges("follow").collect()))
+    second = sorted(map(tuple, load.replay_into(store, spark, tiny, failures).collect()))
+    assert first == second
+    assert sorted(map(tuple, store.vertices("account").collect())) == accounts
+    assert sorted(map(tuple, store.edges("follow").collect())) == follows
+    statuses = {r[3] for r in first}
+    assert statuses <= {"loaded", "failed"}
+
+
+def test_load_report_is_stable(spark, tiny):
+    from graphloom.plans import load
+
+    one = sorted(map(tuple, load.graph_load_report(spark, tiny).collect()))
+    two = sorted(map(tuple, load.graph_load_report(spark, tiny).collect()))
+    assert one == two
+    labels = {r[0] for r in one}
+    assert labels == {"account", "follow", "payment"}
+
+
+def test_change_sets_apply_in_batch_order(spark):
+    from graphloom.plans.changes import apply_change_sets
+
+    accounts = spark.createDataFrame([(1, "a", 10, "x"), (2, "b", 20, "y")], "id bigint, name string, age tinyint, city string")
+    follows = spark.createDataFrame([(1, 2, 0, 1.0, None, None), (2, 1, 0, 2.0, "n", None)],
+                                    "src bigint, dst bigint, rank bigint, strength double, note string, since timestamp_ntz")
+    rows = [
+        # batch 1: insert 3, update 1 twice (the later wins), delete edge 2->1
+        (1, 1, "insert", "account", 3, None, None, None, "c", 30, "z", None, None, None, 1),
+        (2, 1, "update", "account", 1, None, None, None, "A", None, None, None, None, ["name"], 1),
+        (3, 1, "update", "account", 1, None, None, None, None, 11, None, None, None, ["age"], 2),
+        (4, 1, "delete", "follow", None, 2, 1, None, None, None, None, None, None, None, 1),
+        # batch 2: delete account 2 (cascades 1->2), update a missing account
+        (5, 2, "delete", "account", 2, None, None, None, None, None, None, None, None, None, 1),
+        (6, 2, "update", "account", 9, None, None, None, "q", None, None, None, None, ["name"], 1),
+        (7, 2, "insert", "follow", None, 3, 1, None, None, None, None, 5.0, "new", None, 1),
+    ]
+    changes = spark.createDataFrame(
+        [r[:14] + (dt.datetime(2026, 1, 1, 0, 0, r[14]),) for r in rows],
+        "change_id long, batch_no int, op string, target string, vid long, src long, dst long, rank long, "
+        "name string, age long, city string, strength double, note string, fields array<string>, changed_at timestamp_ntz",
+    )
+    acc, fol, unmatched = apply_change_sets(accounts, follows, changes, [1, 2])
+    assert sorted(map(tuple, acc.collect())) == [(1, "a", 11, "x"), (3, "c", 30, "z")]
+    assert sorted((r.src, r.dst, r.rank, r.strength, r.note) for r in fol.collect()) == [(3, 1, 0, 5.0, "new")]
+    assert [(r.batch_no, r.target, r.vid) for r in unmatched.collect()] == [(2, "account", 9)]
