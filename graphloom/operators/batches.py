@@ -3,9 +3,9 @@
 A global ``row_number()`` over an ordering with no partition moves every row
 into one task.  ``number_rows`` instead range-partitions the rows by the
 ordering, numbers rows inside each range partition, and adds the size of all
-earlier partitions of the same group.  Only one count per (partition, group)
-reaches the driver, a table bounded by the partition count times the number of
-groups; it is joined back as a broadcast of that bounded size.
+earlier partitions of the same group.  The offsets form one row per
+(partition, group); they are broadcast back when their counted size fits the
+session's broadcast limit, and joined by a shuffle otherwise.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphloom.session import cut_lineage
+from graphloom.session import cut_lineage, fits_broadcast
 
 
 def number_rows(df: DataFrame, order: Sequence[str], group: Sequence[str] = (),
@@ -38,8 +38,11 @@ def number_rows(df: DataFrame, order: Sequence[str], group: Sequence[str] = (),
     sizes = numbered.groupBy("_part", *group).agg(F.count("*").alias("_n"))
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1) \
         if group else Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    out = numbered.join(F.broadcast(offsets), ["_part", *group])
+    offsets = cut_lineage(sizes.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n"))
+    # one row per (range partition, group): broadcast only when that count fits
+    if fits_broadcast(spark, offsets.count(), 64):
+        offsets = F.broadcast(offsets)
+    out = numbered.join(offsets, ["_part", *group])
     return out.withColumn(name, (F.col("_off") + F.col("_rn")).cast("long")).drop("_part", "_rn", "_off")
 
 
