@@ -132,18 +132,6 @@ def key_validation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def dry_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Open every configured source and count the rows it yields; write nothing."""
-    sources = [("account", "account_rows"), ("follow", "follow_rows"), ("payment", "payment_rows")]
-    counted = None
-    for label, table in sources:
-        part = landing_table(spark, folder, table).groupBy().count().select(
-            F.lit(label).alias("label"), F.col("count").alias("source_rows")
-        )
-        counted = part if counted is None else counted.unionByName(part)
-    return counted
-
-
 def _payload_schema(spark: SparkSession, folder: str, table: str) -> str:
     """The landing table's columns, as a schema for parsing saved payloads."""
     fields = landing_table(spark, folder, table).schema.fields
@@ -229,23 +217,93 @@ def failure_replay(spark: SparkSession, folder: str) -> DataFrame:
     return replay_into(store, spark, folder, landing_table(spark, folder, "load_failures"))
 
 
+@dataclass
+class LabelSpec:
+    """One label of a load: its source frame, mapping and declared schema."""
+
+    source: DataFrame
+    mapping: VertexMapping | EdgeMapping
+    schema: LabelSchema | None
+
+
+@dataclass
+class LoadSpec:
+    """A whole load: vertex labels, edge labels, saved failures to replay once,
+    and an optional cap on rejected rows per label."""
+
+    vertices: list[LabelSpec]
+    edges: list[LabelSpec]
+    failures: DataFrame | None = None
+    max_errors: int | None = None
+
+
+def load_graph(spark: SparkSession, spec: LoadSpec, store: GraphStore | None, folder: str | None = None,
+               dry_run: bool = False) -> DataFrame:
+    """Load every vertex label, then every edge label, then replay saved failures once.
+
+    Returns the report ``label, status, rows`` of what was written (loaded,
+    rejected, replayed, failed_again; zero counts omitted).  A dry run opens
+    every source and reports its row count as ``source_rows`` instead, writing
+    nothing.  With ``max_errors`` a label rejecting more rows fails the load.
+    """
+    parts = []
+    if dry_run:
+        for item in spec.vertices + spec.edges:
+            parts.append(item.source.groupBy().count().select(
+                F.lit(item.mapping.label).alias("label"), F.lit("source_rows").alias("status"),
+                F.col("count").alias("rows")))
+        return _union(parts)
+    for item in spec.vertices + spec.edges:
+        if isinstance(item.mapping, VertexMapping):
+            label_load = load_vertices(item.source, item.mapping, item.schema)
+        else:
+            label_load = load_edges(item.source, item.mapping, item.schema)
+        table = store.write(label_load.kind, label_load.label, label_load.table)
+        rejects = store.write("quarantine", label_load.label, label_load.rejects)
+        if spec.max_errors is not None:
+            n_rejected = rejects.count()
+            if n_rejected > spec.max_errors:
+                raise RuntimeError(
+                    f"label {label_load.label}: {n_rejected} rejected rows exceed max_errors={spec.max_errors}")
+        for frame, status in ((table, "loaded"), (rejects, "rejected")):
+            parts.append(frame.groupBy().count().select(
+                F.lit(label_load.label).alias("label"), F.lit(status).alias("status"), F.col("count").alias("rows")))
+    if spec.failures is not None:
+        status = replay_into(store, spark, folder, spec.failures)
+        parts.append(status.groupBy(
+            "label", F.when(F.col("status") == "loaded", F.lit("replayed")).otherwise(F.lit("failed_again")).alias("status")
+        ).agg(F.count("*").alias("rows")))
+    report = _union(parts)
+    return report.where(F.col("rows") > 0).select("label", "status", F.col("rows").cast("long").alias("rows"))
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def graph_spec(spark: SparkSession, folder: str) -> LoadSpec:
+    """The account, follow and payment labels of a folder of landing tables."""
+    return LoadSpec(
+        vertices=[LabelSpec(landing_table(spark, folder, "account_rows"), ACCOUNT, account_schema(spark, folder))],
+        edges=[
+            LabelSpec(landing_table(spark, folder, "follow_rows"), FOLLOW, FOLLOW_SCHEMA),
+            LabelSpec(landing_table(spark, folder, "payment_rows"), PAYMENT, payment_schema(spark, folder)),
+        ],
+        failures=landing_table(spark, folder, "load_failures"),
+    )
+
+
 def graph_load_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole load: accounts, then follows and payments, then one replay of saved
     failures; rows per (label, status) with a nonzero count."""
     store = GraphStore(spark, work_dir(spark, "graph-load"))
-    parts = []
-    for load_ in (accounts(spark, folder), follows(spark, folder), payments(spark, folder)):
-        table = store.write(load_.kind, load_.label, load_.table)
-        rejects = store.write("quarantine", load_.label, load_.rejects)
-        parts.append(table.groupBy().count().select(F.lit(load_.label).alias("label"),
-                                                    F.lit("loaded").alias("status"), F.col("count").alias("rows")))
-        parts.append(rejects.groupBy().count().select(F.lit(load_.label).alias("label"),
-                                                      F.lit("rejected").alias("status"), F.col("count").alias("rows")))
-    status = replay_into(store, spark, folder, landing_table(spark, folder, "load_failures"))
-    replayed = status.groupBy("label", F.when(F.col("status") == "loaded", F.lit("replayed"))
-                              .otherwise(F.lit("failed_again")).alias("status")).agg(F.count("*").alias("rows"))
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
-    report = report.unionByName(replayed)
-    return report.where(F.col("rows") > 0).select("label", "status", F.col("rows").cast("long").alias("rows"))
+    return load_graph(spark, graph_spec(spark, folder), store, folder)
+
+
+def dry_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Open every configured source of the load and count its rows; write nothing."""
+    report = load_graph(spark, graph_spec(spark, folder), None, folder, dry_run=True)
+    return report.select("label", F.col("rows").alias("source_rows"))
