@@ -62,7 +62,8 @@ def connected_components(edges: DataFrame, max_iter: int | None = None) -> DataF
     vertices = state.hold(vertices_of(edges))
     n = vertices.count()
     labels = vertices.select("id", F.col("id").alias("label"))
-    out = _min_label_rounds(adj, labels, n, max_iter, state)
+    out = cut_lineage(_min_label_rounds(adj, labels, n, max_iter, state))
+    state.release()
     return out.select("id", F.col("label").alias("component"))
 
 
@@ -177,7 +178,9 @@ def label_propagation(edges: DataFrame, max_iter: int = 20) -> DataFrame:
             labels.withColumnRenamed("label", "old"), "id"
         ).select("id", F.coalesce(F.col("b.label"), F.col("old")).alias("label"))
         labels, _ = state.keep(new, replaces=labels, lazy=True)
-    return labels
+    out = cut_lineage(labels)
+    state.release()
+    return out
 
 
 def k_core(edges: DataFrame, k: int = 1, max_iter: int = 10) -> DataFrame:

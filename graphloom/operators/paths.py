@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.operators.graph import neighbours, vertices_of
-from graphloom.session import RoundState, fits_broadcast
+from graphloom.session import RoundState, cut_lineage, fits_broadcast
 
 
 def _bfs(adj: DataFrame, seeds: DataFrame, max_hops: int | None) -> DataFrame:
@@ -43,8 +43,11 @@ def _bfs(adj: DataFrame, seeds: DataFrame, max_hops: int | None) -> DataFrame:
             visited, _ = state.keep(
                 visited.unionByName(frontier.select("source", "id", F.lit(hops).alias("hops"))),
                 replaces=visited,
+                lazy=True,
             )
-    return visited
+    out = cut_lineage(visited)
+    state.release()
+    return out
 
 
 def _seeds(edges: DataFrame, sources: Iterable[int]) -> DataFrame:
