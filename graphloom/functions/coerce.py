@@ -39,6 +39,7 @@ from pyspark.sql.types import (
     ShortType,
     StringType,
     TimestampNTZType,
+    TimestampType,
 )
 
 # Declared type name -> stored Spark type.
@@ -78,145 +79,159 @@ TIME_TEXT = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(:([0-9]{1,9}))?\z"
 MAX_MICROS = 999_999
 
 
-def _is_text(col: Column, source_type: DataType | None) -> bool:
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _is_text(source_type: DataType | None) -> bool:
     return source_type is None or isinstance(source_type, StringType)
 
 
-def to_bool(col: Column, source_type: DataType | None = None) -> Column:
-    if isinstance(source_type, BooleanType):
-        return col
-    low = F.lower(col.cast("string"))
-    return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
+# Each converter takes the input as SQL expression text and returns SQL text,
+# so a whole conversion becomes one expression built by a single call.
 
 
-def to_integer(col: Column, prop_type: str, source_type: DataType | None = None) -> Column:
-    lo, hi = INT_RANGES[prop_type]
-    stored = STORED_TYPES[prop_type]
-    if _is_text(col, source_type):
-        value = F.when(col.rlike(INTEGER_TEXT), col.try_cast("long"))
-    else:
-        value = col.try_cast("long")
-    return F.when((value >= F.lit(lo)) & (value <= F.lit(hi)), value.cast(stored))
+def bool_sql(c: str, source_type: DataType | None = None) -> str:
+    if isinstance(source_type, BooleanType):
+        return c
+    low = f"lower(CAST({c} AS STRING))"
+    return f"CASE WHEN {low} = 'true' THEN true WHEN {low} = 'false' THEN false END"
 
 
-def to_floating(col: Column, prop_type: str, source_type: DataType | None = None) -> Column:
-    stored = STORED_TYPES[prop_type]
-    if _is_text(col, source_type):
-        return F.when(col.rlike(DECIMAL_TEXT), col.try_cast("double").cast(stored))
-    return col.cast("double").cast(stored)
+def integer_sql(c: str, prop_type: str, source_type: DataType | None = None) -> str:
+    lo, hi = INT_RANGES[prop_type]
+    stored = STORED_TYPES[prop_type].simpleString()
+    value = f"try_cast({c} AS BIGINT)"
+    if _is_text(source_type):
+        return (f"CASE WHEN {c} RLIKE {sql_literal(INTEGER_TEXT)} AND {value} BETWEEN {lo} AND {hi} "
+                f"THEN CAST({value} AS {stored}) END")
+    return f"CASE WHEN {value} BETWEEN {lo} AND {hi} THEN CAST({value} AS {stored}) END"
 
 
-def to_string(col: Column) -> Column:
-    return col.cast("string")
+def floating_sql(c: str, prop_type: str, source_type: DataType | None = None) -> str:
+    stored = STORED_TYPES[prop_type].simpleString()
+    if _is_text(source_type):
+        return f"CASE WHEN {c} RLIKE {sql_literal(DECIMAL_TEXT)} THEN CAST(try_cast({c} AS DOUBLE) AS {stored}) END"
+    return f"CAST(CAST({c} AS DOUBLE) AS {stored})"
 
 
-def to_fixed_string(col: Column, max_len: int | None) -> Column:
-    text = col.cast("string")
+def fixed_string_sql(c: str, max_len: int | None) -> str:
+    text = f"CAST({c} AS STRING)"
     if max_len is None:
         return text
-    return F.when(F.octet_length(text) <= F.lit(int(max_len)), text)
-
-
-def _num(s: Column) -> Column:
-    return s.try_cast("int")
+    return f"CASE WHEN octet_length({text}) <= {int(max_len)} THEN {text} END"
 
 
-def parse_date(col: Column, source_type: DataType | None = None) -> Column:
+def date_sql(c: str, source_type: DataType | None = None) -> str:
     """``y-m-d`` text (1 or 2 digit month and day) as a date; impossible dates are null."""
     if isinstance(source_type, DateType):
-        return col
-    text = col.cast("string")
-    return F.when(
-        text.rlike(DATE_TEXT),
-        F.try_to_date(text, "yyyy-M-d"),
-    )
+        return c
+    text = f"CAST({c} AS STRING)"
+    return f"CASE WHEN {text} RLIKE {sql_literal(DATE_TEXT)} THEN try_to_date({text}, 'yyyy-M-d') END"
 
 
-def _datetime_parts(text: Column):
-    parts = [F.regexp_extract(text, DATETIME_TEXT, i) for i in range(1, 9)]
-    return parts
+def _part(text: str, pattern: str, i: int) -> str:
+    return f"regexp_extract({text}, {sql_literal(pattern)}, {i})"
 
 
-def parse_datetime(col: Column, source_type: DataType | None = None) -> Column:
+def _micros(text: str, pattern: str, i: int) -> str:
+    part = _part(text, pattern, i)
+    return f"(CASE WHEN {part} = '' THEN 0 ELSE try_cast({part} AS INT) END)"
+
+
+def datetime_sql(c: str, source_type: DataType | None = None) -> str:
     """Date, ``T`` or a space, h:m:s, and an optional fourth field of integer micros."""
     if isinstance(source_type, TimestampNTZType):
-        return col
-    text = col.cast("string")
-    y, mo, d, h, mi, s, _, micros = _datetime_parts(text)
-    base = F.try_make_timestamp_ntz(_num(y), _num(mo), _num(d), _num(h), _num(mi), _num(s))
-    micro_value = F.when(micros == "", F.lit(0)).otherwise(micros.try_cast("int"))
-    valid_second = _num(s) < 60
-    return F.when(
-        text.rlike(DATETIME_TEXT) & valid_second & (micro_value <= MAX_MICROS),
-        F.timestamp_add("MICROSECOND", micro_value, base),
-    )
-
-
-def epoch_seconds_utc(ts_ntz: Column) -> Column:
+        return c
+    if isinstance(source_type, TimestampType):
+        return f"CAST({c} AS TIMESTAMP_NTZ)"
+    text = f"CAST({c} AS STRING)"
+    y, mo, d, h, mi, sec = (f"try_cast({_part(text, DATETIME_TEXT, i)} AS INT)" for i in range(1, 7))
+    micros = _micros(text, DATETIME_TEXT, 8)
+    base = f"try_make_timestamp_ntz({y}, {mo}, {d}, {h}, {mi}, {sec})"
+    return (f"CASE WHEN {text} RLIKE {sql_literal(DATETIME_TEXT)} AND {sec} < 60 AND {micros} <= {MAX_MICROS} "
+            f"THEN timestampadd(MICROSECOND, {micros}, {base}) END")
+
+
+def epoch_seconds_sql(ts: str) -> str:
     """Whole seconds since 1970-01-01 00:00 of a zone-less timestamp, read as UTC."""
-    days = F.datediff(F.to_date(ts_ntz), F.lit("1970-01-01").cast("date")).cast("long")
-    return (
-        days * 86400
-        + F.hour(ts_ntz).cast("long") * 3600
-        + F.minute(ts_ntz).cast("long") * 60
-        + F.second(ts_ntz).cast("long")
-    )
+    return (f"(CAST(datediff(to_date({ts}), DATE'1970-01-01') AS BIGINT) * 86400 "
+            f"+ hour({ts}) * 3600 + minute({ts}) * 60 + second({ts}))")
 
 
-def parse_timestamp(col: Column, source_type: DataType | None = None) -> Column:
+def timestamp_sql(c: str, source_type: DataType | None = None) -> str:
     """Epoch seconds from integer text, or from datetime text read as UTC."""
     if source_type is not None and not isinstance(source_type, StringType):
         if isinstance(source_type, TimestampNTZType):
-            return epoch_seconds_utc(col)
-        return col.try_cast("long")
-    text = col.cast("string")
-    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("long")).otherwise(
-        epoch_seconds_utc(parse_datetime(text))
-    )
+            return epoch_seconds_sql(c)
+        return f"try_cast({c} AS BIGINT)"
+    text = f"CAST({c} AS STRING)"
+    return (f"CASE WHEN {text} RLIKE {sql_literal(r'^-?[0-9]+\z')} THEN try_cast({text} AS BIGINT) "
+            f"ELSE {epoch_seconds_sql(datetime_sql(text))} END")
 
 
-def parse_time(col: Column, source_type: DataType | None = None) -> Column:
+def time_sql(c: str, source_type: DataType | None = None) -> str:
     """h:m:s with an optional fourth ``:micros`` field, written ``HH:mm:ss.SSSSSS``."""
-    text = col.cast("string")
-    h, mi, s, micros = (F.regexp_extract(text, TIME_TEXT, i) for i in (1, 2, 3, 5))
-    micro_value = F.when(micros == "", F.lit(0)).otherwise(micros.try_cast("int"))
-    ok = (
-        text.rlike(TIME_TEXT)
-        & (_num(h) < 24)
-        & (_num(mi) < 60)
-        & (_num(s) < 60)
-        & (micro_value <= MAX_MICROS)
-    )
-    formatted = F.format_string(
-        "%02d:%02d:%02d.%06d", _num(h), _num(mi), _num(s), micro_value
-    )
-    return F.when(ok, formatted)
-
-
-def convert(col: Column, prop_type: str, max_len: int | None = None,
-            source_type: DataType | None = None) -> Column:
-    """Convert ``col`` to the declared ``prop_type``; failures become null."""
+    text = f"CAST({c} AS STRING)"
+    h, mi, sec = (f"try_cast({_part(text, TIME_TEXT, i)} AS INT)" for i in (1, 2, 3))
+    micros = _micros(text, TIME_TEXT, 5)
+    ok = (f"{text} RLIKE {sql_literal(TIME_TEXT)} AND {h} < 24 AND {mi} < 60 AND {sec} < 60 "
+          f"AND {micros} <= {MAX_MICROS}")
+    return f"CASE WHEN {ok} THEN format_string('%02d:%02d:%02d.%06d', {h}, {mi}, {sec}, {micros}) END"
+
+
+def convert_sql(c: str, prop_type: str, max_len: int | None = None,
+                source_type: DataType | None = None) -> str:
+    """SQL text converting expression ``c`` to the declared ``prop_type``."""
     if prop_type == "bool":
-        return to_bool(col, source_type)
+        return bool_sql(c, source_type)
     if prop_type in INT_RANGES:
-        return to_integer(col, prop_type, source_type)
+        return integer_sql(c, prop_type, source_type)
     if prop_type in ("float", "double"):
-        return to_floating(col, prop_type, source_type)
+        return floating_sql(c, prop_type, source_type)
     if prop_type == "string":
-        return to_string(col)
+        return f"CAST({c} AS STRING)"
     if prop_type == "fixed_string":
-        return to_fixed_string(col, max_len)
+        return fixed_string_sql(c, max_len)
     if prop_type == "date":
-        return parse_date(col, source_type)
+        return date_sql(c, source_type)
     if prop_type == "datetime":
-        return parse_datetime(col, source_type)
+        return datetime_sql(c, source_type)
     if prop_type == "timestamp":
-        return parse_timestamp(col, source_type)
+        return timestamp_sql(c, source_type)
     if prop_type == "time":
-        return parse_time(col, source_type)
+        return time_sql(c, source_type)
     raise ValueError(f"unknown property type {prop_type!r}")
 
 
+def convert(c: str, prop_type: str, max_len: int | None = None,
+            source_type: DataType | None = None) -> Column:
+    """Convert SQL expression ``c`` (e.g. a quoted column) to ``prop_type``; failures become null."""
+    return F.expr(convert_sql(c, prop_type, max_len, source_type))
+
+
+def parse_date(c: str, source_type: DataType | None = None) -> Column:
+    return F.expr(date_sql(c, source_type))
+
+
+def parse_datetime(c: str, source_type: DataType | None = None) -> Column:
+    return F.expr(datetime_sql(c, source_type))
+
+
+def parse_timestamp(c: str, source_type: DataType | None = None) -> Column:
+    return F.expr(timestamp_sql(c, source_type))
+
+
+def parse_time(c: str, source_type: DataType | None = None) -> Column:
+    return F.expr(time_sql(c, source_type))
+
+
 def failed(source: Column, converted: Column) -> Column:
     """True when a non-null source value gave no converted value."""
     return source.isNotNull() & converted.isNull()

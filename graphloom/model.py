@@ -60,13 +60,11 @@ def read_label_schema(schema_table: DataFrame, label: str) -> LabelSchema:
     The schema table is metadata of a fixed, small size (one row per declared
     property), so only the rows of one label are brought to the driver.
     """
-    rows = (
-        schema_table.where(F.col("label") == label)
-        .select("kind", "prop", "prop_type", "max_len", "position")
-        .distinct()
-        .orderBy("position", "prop")
-        .collect()
-    )
+    rows = schema_table.where(F.col("label") == label).select(
+        "kind", "prop", "prop_type", "max_len", "position"
+    ).collect()
+    rows = sorted(set(map(tuple, rows)), key=lambda r: (r[4], r[1]))
+    rows = [dict(zip(("kind", "prop", "prop_type", "max_len", "position"), r)) for r in rows]
     if not rows:
         raise ValueError(f"label {label!r} is not declared")
     kinds = {r["kind"] for r in rows}

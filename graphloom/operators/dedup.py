@@ -22,13 +22,22 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """
     keys = list(keys)
     values = [c for c in df.columns if c not in keys]
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    packed = F.struct(
-        *[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
-        F.struct(*[F.col(c) for c in values]).alias("_v"),
-    )
+    if all(isinstance(o, str) for o in order):
+        order_sql = [f"{_q(o)} AS _o{i}" for i, o in enumerate(order)]
+        value_sql = ", ".join(f"{_q(c)}" for c in values)
+        packed = F.expr(f"struct({', '.join(order_sql + [f'struct({value_sql}) AS _v'])})")
+    else:
+        order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+        packed = F.struct(
+            *[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
+            F.struct(*[F.col(c) for c in values]).alias("_v"),
+        )
     best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
-    return best.select(*keys, *[F.col(f"_best._v.{c}").alias(c) for c in values])
+    return best.selectExpr(*[_q(k) for k in keys], *[f"_best._v.{_q(c)} AS {_q(c)}" for c in values])
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def dedup_vertices(df: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:

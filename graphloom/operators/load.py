@@ -35,7 +35,7 @@ def load_vertices(source: DataFrame, mapping: VertexMapping, schema: LabelSchema
     """Typed vertex rows, one per id: the greatest by ``mapping.order_by``, then raw text."""
     mapped = mp.map_vertices(_repartition(source, mapping.partitions), mapping, schema)
     good = mp.accepted(mapped)
-    table = latest_per_key(good, ["id"], [F.col(mp.ORDER)]).drop(mp.ORDER)
+    table = latest_per_key(good, ["id"], [mp.ORDER]).drop(mp.ORDER)
     return LabelLoad(mapping.label, "vertex", table, mp.rejected(mapped, mapping.label, "vertex"))
 
 
@@ -43,5 +43,5 @@ def load_edges(source: DataFrame, mapping: EdgeMapping, schema: LabelSchema | No
     """Typed edge rows, one per ``(src, dst, rank)``, greatest by ``mapping.order_by``."""
     mapped = mp.map_edges(_repartition(source, mapping.partitions), mapping, schema)
     good = mp.accepted(mapped)
-    table = latest_per_key(good, ["src", "dst", "rank"], [F.col(mp.ORDER)]).drop(mp.ORDER)
+    table = latest_per_key(good, ["src", "dst", "rank"], [mp.ORDER]).drop(mp.ORDER)
     return LabelLoad(mapping.label, "edge", table, mp.rejected(mapped, mapping.label, "edge"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.functions import coerce, keys
+from graphloom.functions.coerce import quote
 from graphloom.model import EdgeMapping, LabelSchema, VertexMapping
 
 REASON = "_reason"
@@ -36,42 +37,53 @@ def _key(df: DataFrame, field: str, policy: str | None) -> tuple[Column, Column]
 
 
 def _props(df: DataFrame, pairs: list[tuple[str, str]], schema: LabelSchema):
+    """Converted property columns ``_c<i>`` and the reject reason of each.
+
+    The conversions are computed in their own projection, so each converted
+    expression appears once in the plan and the reasons only refer to it.
+    """
     values, fails = [], []
-    for src_field, prop in pairs:
+    for i, (src_field, prop) in enumerate(pairs):
         p = schema.get(prop)
-        source = F.col(src_field)
-        converted = coerce.convert(source, p.prop_type, p.max_len, df.schema[src_field].dataType)
-        values.append(converted.alias(prop))
+        converted = coerce.convert(coerce.quote(src_field), p.prop_type, p.max_len, df.schema[src_field].dataType)
+        values.append(converted.alias(f"_c{i}"))
         fails.append(
-            F.when(coerce.failed(source, converted), F.lit(f"bad {p.prop_type} value in {prop}"))
+            F.when(F.col(src_field).isNotNull() & F.col(f"_c{i}").isNull(),
+                   F.lit(f"bad {p.prop_type} value in {prop}"))
         )
     return values, fails
 
 
 def _raw_order(df: DataFrame, order_by: tuple[str, ...], raw: bool) -> Column:
     """Order of rows of one key: ``order_by`` columns, then (if ``raw``) the raw row as text."""
-    parts = [F.col(c).alias(f"o{i}") for i, c in enumerate(order_by)]
+    parts = [f"{quote(c)} AS o{i}" for i, c in enumerate(order_by)]
     if raw:
-        parts += [F.col(c).cast("string").alias(f"r{i}") for i, c in enumerate(df.columns)]
+        parts += [f"CAST({quote(c)} AS STRING) AS r{i}" for i, c in enumerate(df.columns)]
     if not parts:
-        parts = [F.lit(0).alias("o")]
-    return F.struct(*parts)
+        parts = ["0 AS o"]
+    return F.expr(f"struct({', '.join(parts)})")
+
+
+def _payload(df: DataFrame) -> Column:
+    """The source row as JSON text."""
+    return F.expr(f"to_json(struct({', '.join(quote(c) for c in df.columns)}))")
 
 
 def map_vertices(df: DataFrame, mapping: VertexMapping, schema: LabelSchema) -> DataFrame:
     """Columns ``id, <props in mapping order>, _reason, _payload, _order``."""
     vid, key_reason = _key(df, mapping.id_field, mapping.policy)
-    values, fails = _props(df, mapping.props(), schema)
+    pairs = mapping.props()
+    converted, fails = _props(df, pairs, schema)
+    staged = df.select("*", vid.alias("_id"), key_reason.alias("_key_reason"), *converted)
+    values = [F.col(f"_c{i}").alias(prop) for i, (_, prop) in enumerate(pairs)]
     if mapping.id_as_prop:
         values.append(F.col(mapping.id_field).alias(mapping.id_field))
-    reason = F.coalesce(
-        F.when(key_reason.isNotNull(), F.concat(F.lit("id: "), key_reason)), *fails
-    ) if fails else F.when(key_reason.isNotNull(), F.concat(F.lit("id: "), key_reason))
-    return df.select(
-        vid.alias("id"),
+    key_fail = F.when(F.col("_key_reason").isNotNull(), F.concat(F.lit("id: "), F.col("_key_reason")))
+    return staged.select(
+        F.col("_id").alias("id"),
         *values,
-        reason.alias(REASON),
-        F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias(PAYLOAD),
+        F.coalesce(key_fail, *fails).alias(REASON),
+        _payload(df).alias(PAYLOAD),
         _raw_order(df, mapping.order_by, mapping.raw_tie_break).alias(ORDER),
     )
 
@@ -94,11 +106,18 @@ def map_edges(df: DataFrame, mapping: EdgeMapping, schema: LabelSchema | None) -
             rank_reason = F.when(
                 raw_rank.isNotNull() & raw_rank.try_cast("long").isNull(), F.lit("rank: not numeric")
             )
+    pairs = mapping.props()
     if schema is None:
-        values = [F.col(s).alias(p) for s, p in mapping.props()]
+        converted = [F.col(s).alias(f"_c{i}") for i, (s, _) in enumerate(pairs)]
         fails = []
     else:
-        values, fails = _props(df, mapping.props(), schema)
+        converted, fails = _props(df, pairs, schema)
+    staged = df.select(
+        "*", src.alias("_src"), dst.alias("_dst"), rank.alias("_rank"),
+        src_reason.alias("_src_reason"), dst_reason.alias("_dst_reason"), rank_reason.alias("_rank_reason"),
+        *converted,
+    )
+    values = [F.col(f"_c{i}").alias(prop) for i, (_, prop) in enumerate(pairs)]
     if mapping.src_as_prop:
         values.append(F.col(mapping.src_field).alias(mapping.src_field))
     if mapping.dst_as_prop:
@@ -106,18 +125,18 @@ def map_edges(df: DataFrame, mapping: EdgeMapping, schema: LabelSchema | None) -
     if mapping.rank_as_prop and mapping.rank_field:
         values.append(F.col(mapping.rank_field).alias(mapping.rank_field))
     reason = F.coalesce(
-        F.when(src_reason.isNotNull(), F.concat(F.lit("src: "), src_reason)),
-        F.when(dst_reason.isNotNull(), F.concat(F.lit("dst: "), dst_reason)),
-        rank_reason,
+        F.when(F.col("_src_reason").isNotNull(), F.concat(F.lit("src: "), F.col("_src_reason"))),
+        F.when(F.col("_dst_reason").isNotNull(), F.concat(F.lit("dst: "), F.col("_dst_reason"))),
+        F.col("_rank_reason"),
         *fails,
     )
-    return df.select(
-        src.alias("src"),
-        dst.alias("dst"),
-        rank.alias("rank"),
+    return staged.select(
+        F.col("_src").alias("src"),
+        F.col("_dst").alias("dst"),
+        F.col("_rank").alias("rank"),
         *values,
         reason.alias(REASON),
-        F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias(PAYLOAD),
+        _payload(df).alias(PAYLOAD),
         _raw_order(df, mapping.order_by, mapping.raw_tie_break).alias(ORDER),
     )
 

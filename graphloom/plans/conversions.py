@@ -73,7 +73,7 @@ def property_coercion(spark: SparkSession, folder: str) -> DataFrame:
     for prop in wanted:
         p = schema.get(prop)
         src = F.col(prop)
-        value = coerce.convert(src, p.prop_type, p.max_len, rows.schema[prop].dataType)
+        value = coerce.convert(coerce.quote(prop), p.prop_type, p.max_len, rows.schema[prop].dataType)
         converted[prop] = value
         failures.append((prop, coerce.failed(src, value)))
     return rows.select(
@@ -87,10 +87,10 @@ def temporal_parsing(spark: SparkSession, folder: str) -> DataFrame:
     """Account rows with born, last_login, signup and wake_at parsed, and the failures."""
     rows = landing_table(spark, folder, "account_rows")
     parsed = {
-        "born": coerce.parse_date(F.col("born")),
-        "last_login": coerce.parse_datetime(F.col("last_login")),
-        "signup": coerce.parse_timestamp(F.col("signup_ts")),
-        "wake_at": coerce.parse_time(F.col("wake_at")),
+        "born": coerce.parse_date("born"),
+        "last_login": coerce.parse_datetime("last_login"),
+        "signup": coerce.parse_timestamp("signup_ts"),
+        "wake_at": coerce.parse_time("wake_at"),
     }
     sources = {"born": "born", "last_login": "last_login", "signup": "signup_ts", "wake_at": "wake_at"}
     failures = [(name, coerce.failed(F.col(sources[name]), value)) for name, value in parsed.items()]

@@ -67,33 +67,33 @@ def test_integer_key_validation(spark):
     ],
 )
 def test_scalar_coercion(spark, prop_type, value, expected):
-    got = one_col(spark, [value]).select(coerce.convert(F.col("v"), prop_type)).first()[0]
+    got = one_col(spark, [value]).select(coerce.convert("v", prop_type)).first()[0]
     assert got == expected
 
 
 def test_nan_text_becomes_nan(spark):
-    got = one_col(spark, ["NaN"]).select(coerce.convert(F.col("v"), "double")).first()[0]
+    got = one_col(spark, ["NaN"]).select(coerce.convert("v", "double")).first()[0]
     assert got != got
 
 
 def test_fixed_string_counts_bytes(spark):
     df = one_col(spark, ["abc", "abcd", "äb"])
-    got = [r[0] for r in df.select(coerce.convert(F.col("v"), "fixed_string", 3)).collect()]
+    got = [r[0] for r in df.select(coerce.convert("v", "fixed_string", 3)).collect()]
     assert got == ["abc", None, "äb"]
 
 
 def test_temporal_parsing(spark):
     df = one_col(spark, ["2021-01-27", "2021-2-3", "2025-02-30", "2020/01/01", None])
-    got = [r[0] for r in df.select(coerce.parse_date(F.col("v"))).collect()]
+    got = [r[0] for r in df.select(coerce.parse_date("v")).collect()]
     assert got == [dt.date(2021, 1, 27), dt.date(2021, 2, 3), None, None, None]
     df = one_col(spark, ["2021-01-01T12:10:10", "2021-01-01 12:10:10:5", "2021-01-01T25:00:00", "x"])
-    got = [r[0] for r in df.select(coerce.parse_datetime(F.col("v"))).collect()]
+    got = [r[0] for r in df.select(coerce.parse_datetime("v")).collect()]
     assert got == [dt.datetime(2021, 1, 1, 12, 10, 10), dt.datetime(2021, 1, 1, 12, 10, 10, 5), None, None]
     df = one_col(spark, ["43535232", "1970-01-02T00:00:01", "-5", "soon"])
-    got = [r[0] for r in df.select(coerce.parse_timestamp(F.col("v"))).collect()]
+    got = [r[0] for r in df.select(coerce.parse_timestamp("v")).collect()]
     assert got == [43535232, 86401, -5, None]
     df = one_col(spark, ["10:10:10", "01:02:51:5037", "24:00:00", "1:2:3"])
-    got = [r[0] for r in df.select(coerce.parse_time(F.col("v"))).collect()]
+    got = [r[0] for r in df.select(coerce.parse_time("v")).collect()]
     assert got == ["10:10:10.000000", "01:02:51.005037", None, "01:02:03.000000"]
 
 
