@@ -205,13 +205,11 @@ def k_core(edges: DataFrame, k: int = 1, max_iter: int = 10) -> DataFrame:
             ),
             replaces=result,
         )
-        if max_iter == 1:
-            return deg
-        survivors = deg.where(F.col("degree") >= k)
-        if deg.where(F.col("degree") < k).isEmpty():
-            return deg
+        if max_iter == 1 or deg.where(F.col("degree") < k).isEmpty():
+            result = deg
+            break
         result = deg
-        alive, n_alive = state.keep(survivors.select("id"), replaces=alive)
+        alive, n_alive = state.keep(deg.where(F.col("degree") >= k).select("id"), replaces=alive)
         alive_edges, _ = state.keep(
             alive_edges.join(alive.withColumnRenamed("id", "src"), "src", "left_semi")
             .join(alive.withColumnRenamed("id", "dst"), "dst", "left_semi"),
@@ -219,7 +217,8 @@ def k_core(edges: DataFrame, k: int = 1, max_iter: int = 10) -> DataFrame:
         )
         if n_alive == 0:
             break
-    return result.where(F.col("degree") >= k)
+    state.release()
+    return result.where(F.col("degree") >= k) if max_iter > 1 else result
 
 
 def contract(edges: DataFrame, membership: DataFrame) -> DataFrame:

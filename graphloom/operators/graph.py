@@ -65,3 +65,24 @@ def join_state(rows: DataFrame, state: DataFrame, rows_key: str, state_rows: int
     spark = rows.sparkSession
     right = F.broadcast(state) if fits_broadcast(spark, state_rows, state_row_bytes) else state
     return rows.join(right, rows[rows_key] == right["id"])
+
+
+def union_edges(labels: list[tuple[str, DataFrame, str, str, str | None]]) -> DataFrame:
+    """Bag union of several edge labels as one algorithm graph.
+
+    Each entry is ``(label, frame, src column, dst column, weight column or None)``;
+    every label keeps its own weight property (null or absent as 1.0).  Rows
+    with a null endpoint are dropped; copies stay.  Column ``label`` names the
+    origin of each edge.
+    """
+    parts = [as_graph(df, src, dst, weight).withColumn("label", F.lit(name)) for name, df, src, dst, weight in labels]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def pack_properties(df: DataFrame, keys: list[str], name: str = "props") -> DataFrame:
+    """Keys as they are plus every other column packed into one struct column."""
+    others = [c for c in df.columns if c not in keys]
+    return df.select(*keys, F.struct(*others).alias(name))

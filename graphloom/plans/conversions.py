@@ -13,7 +13,7 @@ from graphloom.functions import coerce, geo
 from graphloom.functions.keys import hash_key, parse_int_key, shard_of
 from graphloom.functions.text import stringify, widen
 from graphloom.operators.batches import number_rows
-from graphloom.operators.graph import as_graph
+from graphloom.operators.graph import as_graph, pack_properties
 from graphloom.plans import load
 from graphloom.session import work_dir
 from graphloom.sources import cells, ranged
@@ -138,7 +138,7 @@ def analytic_graph_build(spark: SparkSession, folder: str) -> DataFrame:
 def packed_graph_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded follow edges with all properties packed in one struct."""
     table = load.follows(spark, folder).table
-    return table.select("src", "dst", "rank", F.struct("strength", "note", "since").alias("props"))
+    return pack_properties(table, ["src", "dst", "rank"])
 
 
 def multi_label_edge_union(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,8 +55,17 @@ class GraphStore:
         self._version[(kind, label)] = v
         return self.spark.read.parquet(path)
 
-    def vertices(self, label: str) -> DataFrame:
-        return self.read("vertex", label)
+    def vertices(self, label: str, props: list[str] | str | None = "all") -> DataFrame:
+        """A stored vertex label as ``id`` plus all (``"all"``), chosen (a list)
+        or no (None) properties; the scan reads only the chosen columns."""
+        return _scan(self.read("vertex", label), ["id"], props)
 
-    def edges(self, label: str) -> DataFrame:
-        return self.read("edge", label)
+    def edges(self, label: str, props: list[str] | str | None = "all") -> DataFrame:
+        """A stored edge label as ``src, dst, rank`` plus all, chosen or no properties."""
+        return _scan(self.read("edge", label), ["src", "dst", "rank"], props)
+
+
+def _scan(table: DataFrame, keys: list[str], props: list[str] | str | None) -> DataFrame:
+    if props == "all":
+        return table
+    return table.select(*keys, *(props or []))

@@ -259,3 +259,23 @@ def test_change_sets_apply_in_batch_order(spark):
     assert sorted(map(tuple, acc.collect())) == [(1, "a", 11, "x"), (3, "c", 30, "z")]
     assert sorted((r.src, r.dst, r.rank, r.strength, r.note) for r in fol.collect()) == [(3, 1, 0, 5.0, "new")]
     assert [(r.batch_no, r.target, r.vid) for r in unmatched.collect()] == [(2, "account", 9)]
+
+
+def test_topic_subscriptions(spark):
+    msgs = _feed_rows(spark)
+    assert feeds.subscribed(msgs, topic="graph.account").count() == 1
+    assert feeds.subscribed(msgs, topics=["graph.account", "graph.follow"]).count() == 8
+    assert feeds.subscribed(msgs, topics_pattern=r"graph\.f.*").count() == 7
+    assert feeds.subscribed(msgs, topics_pattern="graph").count() == 0
+
+
+def test_union_and_packing(spark):
+    from graphloom.operators.graph import pack_properties, union_edges
+
+    a = spark.createDataFrame([(1, 2, None), (None, 2, 1.0)], "s bigint, d bigint, w double")
+    b = spark.createDataFrame([(3, 3, 2.0)], "x bigint, y bigint, amount double")
+    got = sorted(map(tuple, union_edges([("a", a, "s", "d", "w"), ("b", b, "x", "y", "amount")]).collect()))
+    assert got == [(1, 2, 1.0, "a"), (3, 3, 2.0, "b")]
+    packed = pack_properties(spark.createDataFrame([(1, 2, 0, 0.5, "n")], "src long, dst long, rank long, s double, note string"),
+                             ["src", "dst", "rank"])
+    assert packed.first()["props"]["note"] == "n"
