@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.operators.centrality import degrees
-from graphloom.operators.graph import both_ways, join_state, neighbours, vertices_of
-from graphloom.session import RoundState, cut_lineage
+from graphloom.operators.graph import both_ways, hot_keys, join_state, neighbours, vertices_of
+from graphloom.session import RoundState, cut_lineage, fits_broadcast
 
 
 def _min_label_rounds(adj: DataFrame, labels: DataFrame, n_vertices: int,
-                      max_iter: int | None, state: RoundState) -> DataFrame:
+                      max_iter: int | None, state: RoundState, hot: DataFrame | None = None) -> DataFrame:
     """Synchronous minimum-label propagation along ``adj`` (src -> dst).
 
     Only vertices whose label changed in the last round send messages, so late
@@ -29,7 +29,7 @@ def _min_label_rounds(adj: DataFrame, labels: DataFrame, n_vertices: int,
     while max_iter is None or rounds < max_iter:
         rounds += 1
         offers = (
-            join_state(adj, changed.select("id", F.col("label").alias("offer")), "src", n_vertices)
+            join_state(adj, changed.select("id", F.col("label").alias("offer")), "src", n_vertices, hot=hot)
             .groupBy(F.col("dst").alias("id"))
             .agg(F.min("offer").alias("offer"))
         )
@@ -62,7 +62,8 @@ def connected_components(edges: DataFrame, max_iter: int | None = None) -> DataF
     vertices = state.hold(vertices_of(edges))
     n = vertices.count()
     labels = vertices.select("id", F.col("id").alias("label"))
-    out = cut_lineage(_min_label_rounds(adj, labels, n, max_iter, state))
+    hot = None if fits_broadcast(edges.sparkSession, n, 24) else hot_keys(adj, "src")
+    out = cut_lineage(_min_label_rounds(adj, labels, n, max_iter, state, hot))
     state.release()
     return out.select("id", F.col("label").alias("component"))
 
@@ -165,9 +166,10 @@ def label_propagation(edges: DataFrame, max_iter: int = 20) -> DataFrame:
     vertices = state.hold(vertices_of(edges))
     n = vertices.count()
     labels = vertices.select("id", F.col("id").alias("label"))
+    hot = None if fits_broadcast(edges.sparkSession, n, 24) else hot_keys(votes_by, "src")
     for _ in range(max_iter):
         tallies = (
-            join_state(votes_by, labels, "src", n)
+            join_state(votes_by, labels, "src", n, hot=hot)
             .groupBy(F.col("dst").alias("v"), "label")
             .agg(F.sum("n").alias("votes"))
         )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.session import fits_broadcast
+from graphloom.session import cut_lineage, fits_broadcast
 
 
 def as_graph(df: DataFrame, src: str = "src", dst: str = "dst", weight: str | None = None) -> DataFrame:
@@ -54,17 +54,45 @@ def neighbours(edges: DataFrame) -> DataFrame:
     return both_ways(pairs)
 
 
+def hot_keys(rows: DataFrame, key: str, share: int = 4) -> DataFrame | None:
+    """Keys of ``rows`` holding more than ``1 / (share * P)`` of all rows, where P
+    is the session's shuffle partition count; None when there are none.
+
+    Fewer than ``share * P`` keys can pass that bar, so the result has a
+    proven size bound and may be broadcast.
+    """
+    spark = rows.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    counts = rows.groupBy(F.col(key).alias("id")).count()
+    total = rows.count()
+    limit = max(total // (share * parts), 1)
+    hot = cut_lineage(counts.where(F.col("count") > limit).select("id"))
+    return hot if not hot.isEmpty() else None
+
+
 def join_state(rows: DataFrame, state: DataFrame, rows_key: str, state_rows: int,
-               state_row_bytes: int = 24) -> DataFrame:
+               state_row_bytes: int = 24, hot: DataFrame | None = None) -> DataFrame:
     """Inner join of ``rows`` to per-vertex ``state`` (key column ``id``).
 
-    The state is broadcast only when its known row count times its row width
-    fits the session's broadcast limit; otherwise both sides shuffle on the
-    key and adaptive execution splits skewed keys.
+    The state is broadcast when its known row count times its row width fits
+    the session's broadcast limit.  Otherwise rows whose key is one of the
+    ``hot`` keys (see ``hot_keys``) join the matching state rows map-side by a
+    broadcast of bounded size and never shuffle; only the remaining rows
+    shuffle on the key.
     """
     spark = rows.sparkSession
-    right = F.broadcast(state) if fits_broadcast(spark, state_rows, state_row_bytes) else state
-    return rows.join(right, rows[rows_key] == right["id"])
+    if fits_broadcast(spark, state_rows, state_row_bytes):
+        right = F.broadcast(state)
+        return rows.join(right, rows[rows_key] == right["id"])
+    if hot is None:
+        return rows.join(state, rows[rows_key] == state["id"])
+    marks = F.broadcast(hot.select(F.col("id").alias(rows_key)))
+    hot_state = F.broadcast(state.join(F.broadcast(hot), "id"))
+    hot_rows = rows.join(marks, rows_key, "left_semi")
+    cold_rows = rows.join(marks, rows_key, "left_anti")
+    split = hot_rows.join(hot_state, hot_rows[rows_key] == hot_state["id"])
+    rest = cold_rows.join(state, cold_rows[rows_key] == state["id"])
+    return split.unionByName(rest)
 
 
 def union_edges(labels: list[tuple[str, DataFrame, str, str, str | None]]) -> DataFrame:

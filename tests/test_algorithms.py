@@ -179,3 +179,26 @@ def test_weighted_betweenness_matches_model(spark, seed):
     assert got.keys() == want.keys()
     for v in want:
         assert got[v] == pytest.approx(want[v], abs=1e-9)
+
+
+def test_skew_split_join_matches_plain_join(spark):
+    from graphloom.operators.graph import hot_keys, join_state
+
+    # one key holds most rows
+    rows = spark.createDataFrame([(1, i) for i in range(300)] + [(i, i) for i in range(2, 40)], "src bigint, dst bigint")
+    state = spark.createDataFrame([(i, float(i)) for i in range(0, 40)], "id bigint, x double")
+    hot = hot_keys(rows, "src")
+    assert hot is not None and [r.id for r in hot.collect()] == [1]
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        split = join_state(rows, state, "src", 40, hot=hot).select("src", "dst", "x")
+        plain = rows.join(state, rows["src"] == state["id"]).select("src", "dst", "x")
+        assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
+        pr_split = as_map(centrality.pagerank(edges_df(spark, THIRTEEN + [(1, 2)] * 40), 5))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    pr_plain = as_map(centrality.pagerank(edges_df(spark, THIRTEEN + [(1, 2)] * 40), 5))
+    assert pr_split.keys() == pr_plain.keys()
+    for v in pr_plain:
+        assert pr_split[v] == pytest.approx(pr_plain[v], abs=1e-9)
