@@ -20,7 +20,7 @@ from graphloom.sources.files import landing_table
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The DuckDB statement of a job's result, kept beside the job as ``sql/<name>.sql``."""
     return (SQL_DIR / f"{name}.sql").read_text()
 
