@@ -92,9 +92,17 @@ def deliver(batches: DataFrame, send: Callable[[str], None], status_dir: str,
 
 class FolderSink:
     """A ``send`` function that writes each statement to its own file in a folder
-    every executor can reach; writing the same statement twice gives the same file."""
+    every executor can reach (a local or mounted path, or a ``file:`` URI);
+    writing the same statement twice gives the same file."""
 
     def __init__(self, folder: str):
+        from urllib.parse import urlparse
+
+        parsed = urlparse(folder)
+        if parsed.scheme == "file":
+            folder = parsed.path
+        elif parsed.scheme:
+            raise ValueError(f"FolderSink writes to mounted paths only, not {parsed.scheme}: URIs")
         self.folder = folder.rstrip("/")
 
     def __call__(self, statement: str) -> None:
