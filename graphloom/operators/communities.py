@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.operators.centrality import degrees
-from graphloom.operators.graph import both_ways, hot_keys, join_state, neighbours, vertices_of
+from graphloom.operators.graph import both_ways, hot_keys, join_state, neighbours, simple_undirected, vertices_of
 from graphloom.session import RoundState, cut_lineage, fits_broadcast
 
 
@@ -52,11 +52,58 @@ def _min_label_rounds(adj: DataFrame, labels: DataFrame, n_vertices: int,
     return labels
 
 
+def _star_rounds(pairs: DataFrame) -> DataFrame:
+    """Alternating large-star and small-star steps over ``(src < dst)`` pairs.
+
+    A large-star step links every larger neighbour of a vertex to that vertex's
+    smallest neighbour; a small-star step links the smaller neighbours of a
+    vertex, and the vertex itself, to the smallest of them.  Both keep
+    components intact and shorten paths by a constant factor, so a chain of n
+    edges collapses in O(log n) rounds.  Ends when a round changes nothing:
+    every vertex then has one row ``(src = smallest id, dst = vertex)``.
+    """
+
+    def signature(df: DataFrame) -> tuple:
+        row = df.agg(F.count("*"), F.sum((F.xxhash64("src", "dst") % 1000003).cast("long")),
+                     F.bit_xor(F.xxhash64("src", "dst"))).first()
+        return tuple(row)
+
+    pairs = cut_lineage(pairs)
+    before = signature(pairs)
+    while before[0]:
+        around = both_ways(pairs)
+        low = around.groupBy("src").agg(F.min("dst").alias("low")).withColumn("low", F.least("src", "low"))
+        large = (
+            around.where(F.col("dst") > F.col("src")).join(low, "src")
+            .select(F.col("low").alias("src"), "dst").distinct()
+        )
+        large = cut_lineage(large)
+        least = large.groupBy("dst").agg(F.min("src").alias("low"))
+        below = (
+            large.join(least, "dst").where(F.col("src") > F.col("low"))
+            .select(F.col("low").alias("src"), F.col("src").alias("dst"))
+        )
+        pairs = cut_lineage(below.unionByName(least.select(F.col("low").alias("src"), "dst")).distinct())
+        after = signature(pairs)
+        if after == before:
+            break
+        before = after
+    return pairs
+
+
 def connected_components(edges: DataFrame, max_iter: int | None = None) -> DataFrame:
     """Weak components: ``id, component`` = the smallest id reachable ignoring direction.
 
-    With ``max_iter`` the label is the smallest id within that many hops.
+    Without ``max_iter`` components are complete, found in a number of rounds
+    that grows with the logarithm of the longest path.  With ``max_iter`` the
+    label is the smallest id within that many hops.
     """
+    if max_iter is None:
+        roots = _star_rounds(simple_undirected(edges))
+        return (
+            vertices_of(edges).join(roots.select(F.col("dst").alias("id"), F.col("src").alias("root")), "id", "left")
+            .select("id", F.coalesce("root", "id").alias("component"))
+        )
     state = RoundState()
     adj = state.hold(neighbours(edges))
     vertices = state.hold(vertices_of(edges))

@@ -202,3 +202,11 @@ def test_skew_split_join_matches_plain_join(spark):
     assert pr_split.keys() == pr_plain.keys()
     for v in pr_plain:
         assert pr_split[v] == pytest.approx(pr_plain[v], abs=1e-9)
+
+
+def test_long_chain_is_one_component(spark):
+    n = 1000
+    ids = [(i * 7919) % n for i in range(n)]
+    edges = edges_df(spark, [(ids[i], ids[i + 1]) for i in range(n - 1)])
+    got = communities.connected_components(edges)
+    assert got.where("component = 0").count() == n
