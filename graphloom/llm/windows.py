@@ -14,16 +14,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.session import cut_lineage, ship_module
+from graphloom.session import cut_lineage, ship_module, work_dir
 
 ship_module(__name__)
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Bounds of compared stretches are rounded outwards to this many words.
 STEP = 32
+#: A window is one long: its place above two reaches (to the first start, to the last
+#: end) of 18 bits each; longer reaches are cut, as one window never needs them.
+REACH = (1 << 18) - 1
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -39,8 +43,10 @@ def shingles(text: bytes | None, width: int, known: dict[bytes, int]) -> np.ndar
     n = len(words) - width + 1
     if n < 1:
         return np.empty(0, np.uint64)
+    if len(known) > 500_000:
+        known.clear()
     for word in set(words).difference(known):
-        known[word] = int.from_bytes(blake(word), "little")
+        known[word] = xxhash.xxh64_intdigest(word)
     codes = np.array(list(map(known.__getitem__, words)), np.uint64)
     out = np.zeros(n, np.uint64)
     for i in range(width):
@@ -48,12 +54,6 @@ def shingles(text: bytes | None, width: int, known: dict[bytes, int]) -> np.ndar
     return out
 
 
-def blake(word: bytes) -> bytes:
-    from hashlib import blake2b
-
-    return blake2b(word, digest_size=8).digest()
-
-
 def compact_windows(values: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
     """``(first, place, last)`` of every window at least ``shortest`` long whose smallest
     value (the leftmost, among equals) stands at ``place``."""
@@ -98,89 +98,84 @@ def repeated_passages(docs: DataFrame, words: int = 50, width: int = 5, similari
     passage's signature and ``source_word`` where its copy starts.  Passages agree in at
     least ``similarity`` of their shingles of ``width`` words.  Every window links to
     one source, so a passage in n documents gives about n rows, not n squared.  Null,
-    empty and short texts have no passages.  Rows that repeat an id and its text count once.
+    empty and short texts have no passages.  Rows with one id count as one document.
     """
     shortest = words - width + 1
-    texts = docs.select(
-        F.col("doc_id"), F.xxhash64("doc_id", "text").alias("row"), F.col("text").cast("binary").alias("text")
-    ).where("text is not null")
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).where("text is not null")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = scramble(np.arange(1, functions + 1, dtype=np.uint64))
+        known: dict[bytes, int] = {}
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
-                batch, known = whole.slice(start, 500), {}
+                batch = whole.slice(start, 500)
                 rows, keys, places = [], [], []
-                for i, text in enumerate(batch.column(2)):
+                for i, text in enumerate(batch.column(1)):
                     codes = shingles(text.as_py(), width, known)
                     for seed in seeds if len(codes) >= shortest else ():
                         values = scramble(codes ^ seed)
-                        found = np.array(compact_windows(values, shortest), np.int32)
+                        found = np.array(compact_windows(values, shortest))
                         keys.append(values[found[:, 1]])
                         places.append(found)
                         rows += [i] * len(found)
                 if rows:
-                    at = np.concatenate(places)
+                    low, at, high = np.concatenate(places).T
+                    place = at << 36 | np.minimum(at - low, REACH) << 18 | np.minimum(high - at, REACH)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(keys).view(np.int64)), batch.column(0).take(pa.array(rows)),
-                         batch.column(1).take(pa.array(rows)), *(pa.array(at[:, c]) for c in range(3))],
-                        names=["key", "doc_id", "row", "low", "at", "high"])
+                        [pa.array(np.concatenate(keys).view(np.int64)), batch.column(0).take(pa.array(rows)), pa.array(place)],
+                        names=["key", "doc_id", "place"])
 
-    kind = "key long, doc_id long, row long, low int, at int, high int"
-    found = texts.mapInArrow(windows, kind)
+    found = texts.mapInArrow(windows, "key long, doc_id long, place long")
     sources = (
         found.groupBy("key")
-        .agg(F.min(F.struct("doc_id", "row", "low", "at", "high")).alias("s"), F.max("row").alias("most"), F.min("row").alias("least"))
-        .where("most <> least").select("key", "s")
+        .agg(F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("source_place"), F.max("doc_id").alias("_most"))
+        .where("_most <> source_id").drop("_most")
     )
     # windows meet where both reach: a stretch long enough in both texts around the shared shingle
-    shift = F.col("at") - F.col("s.at")
-    low = F.greatest(F.col("low"), F.col("s.low") + shift)
-    high = F.least(F.col("high"), F.col("s.high") + shift)
-    meetings = (
-        found.join(sources, "key").where(F.col("row") != F.col("s.row"))
-        .select("doc_id", "row", F.col("s.doc_id").alias("source_id"), F.col("s.row").alias("source"),
-                shift.alias("shift"), low.alias("low"), high.alias("high"))
-        .where(F.col("high") - F.col("low") >= shortest - 1)
-    )
+    before, after = (F.expr(f"least({side('place')}, {side('source_place')})") for side in (
+        lambda c: f"(shiftright({c}, 18) & {REACH})", lambda c: f"({c} & {REACH})"))
+    at = F.shiftright("place", 36)
     pairs = cut_lineage(
-        meetings.groupBy("doc_id", "row", "source_id", "source", "shift")
-        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        found.join(sources, "key").where(F.col("doc_id") != F.col("source_id"))
+        .select("doc_id", "source_id", (at - F.shiftright("source_place", 36)).cast("int").alias("shift"),
+                (at - before).cast("int").alias("low"), (at + after).cast("int").alias("high"))
+        .where(F.col("high") - F.col("low") >= shortest - 1)
+        .groupBy("doc_id", "source_id", "shift").agg(F.min("low").alias("low"), F.max("high").alias("high"))
         .withColumn("source_low", F.greatest(F.floor((F.col("low") - F.col("shift")) / STEP) * STEP, F.lit(0)).cast("int"))
         .withColumn("source_high", (F.ceil((F.col("high") - F.col("shift") + 1) / STEP) * STEP).cast("int"))
     )
     wanted = (
-        pairs.select("row", "low", (F.col("high") + 1).alias("high"))
-        .unionByName(pairs.select(F.col("source").alias("row"), F.col("source_low").alias("low"),
+        pairs.select("doc_id", "low", (F.col("high") + 1).alias("high"))
+        .unionByName(pairs.select(F.col("source_id").alias("doc_id"), F.col("source_low").alias("low"),
                                   F.col("source_high").alias("high")))
-        .distinct().groupBy("row").agg(F.collect_list(F.struct("low", "high")).alias("parts"))
+        .distinct().groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("parts"))
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes, int] = {}
         for batch in batches:
-            known: dict[bytes, int] = {}
-            for row, text, parts in zip(*batch.columns):
-                codes = shingles(text.as_py(), width, known).astype(np.uint32).view(np.int32)
+            for doc, text, parts in zip(*batch.columns):
+                codes = shingles(text.as_py(), width, known).astype(np.uint16)
                 spans = [(p["low"], p["high"]) for p in parts.as_py()]
                 for at in range(0, len(spans), 1000):
                     some = spans[at: at + 1000]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([row.as_py()] * len(some), pa.int64()), pa.array([a for a, _ in some], pa.int32()),
+                        [pa.array([doc.as_py()] * len(some), pa.int64()), pa.array([a for a, _ in some], pa.int32()),
                          pa.array([b for _, b in some], pa.int32()),
                          pa.array([codes[a:b].tobytes() for a, b in some], pa.binary())],
-                        names=["row", "low", "high", "codes"])
+                        names=["doc_id", "low", "high", "codes"])
 
-    parts = cut_lineage(
-        texts.dropDuplicates(["row"]).join(wanted, "row").select("row", "text", "parts")
-        .mapInArrow(cut, "row long, low int, high int, codes binary")
-    )
+    folder = work_dir(docs.sparkSession, "passages")
+    texts.join(wanted, "doc_id").select("doc_id", "text", "parts").mapInArrow(
+        cut, "doc_id long, low int, high int, codes binary").write.parquet(folder)
+    parts = docs.sparkSession.read.parquet(folder)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             columns = [c.to_pylist() for c in batch.columns]
             for doc, source, shift, low, source_low, mine, other in zip(*columns):
-                mine, other = np.frombuffer(mine, np.int32), np.frombuffer(other, np.int32)
+                mine, other = np.frombuffer(mine, np.uint16), np.frombuffer(other, np.uint16)
                 other = other[low - shift - source_low:]
                 n = min(len(mine), len(other))
                 for start, end in matched(mine[:n], other[:n], shortest, similarity):
@@ -189,11 +184,11 @@ def repeated_passages(docs: DataFrame, words: int = 50, width: int = 5, similari
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                              names=["doc_id", "first_word", "last_word", "source_id", "source_word"])
 
-    own = parts.select("row", "low", (F.col("high") - 1).alias("high"), F.col("codes").alias("mine"))
-    theirs = parts.select(F.col("row").alias("source"), F.col("low").alias("source_low"),
+    own = parts.select("doc_id", "low", (F.col("high") - 1).alias("high"), F.col("codes").alias("mine"))
+    theirs = parts.select(F.col("doc_id").alias("source_id"), F.col("low").alias("source_low"),
                           F.col("high").alias("source_high"), F.col("codes").alias("other"))
     return (
-        pairs.join(own, ["row", "low", "high"]).join(theirs, ["source", "source_low", "source_high"])
+        pairs.join(own, ["doc_id", "low", "high"]).join(theirs, ["source_id", "source_low", "source_high"])
         .select("doc_id", "source_id", "shift", "low", "source_low", "mine", "other")
         .mapInArrow(compare, "doc_id long, first_word long, last_word long, source_id long, source_word long")
         .distinct()
