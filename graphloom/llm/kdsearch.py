@@ -99,20 +99,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int
     of unequal length compare as if filled with zeros.  An empty table gives no rows.
     """
     vectors = cut_lineage(vectors.select("vec_id", "vector"))
-    queries = cut_lineage(queries.select("vec_id", "vector").distinct())
+    queries = cut_lineage(queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")).distinct())
     shards = max(1, -(-vectors.count() // shard_rows))
     blocks = max(1, -(-queries.count() // shard_rows))
     stored = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shards)))
-    asked = queries.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)))
+    asked = queries.withColumn("block", F.pmod(F.xxhash64("query_id", "query"), F.lit(blocks)))
 
     def search(key, left: pa.Table, right: pa.Table) -> pa.Table:
         names = ["query_id", "vec_id", "score"]
         if not left.num_rows or not right.num_rows:
             return pa.table([pa.array([], pa.int64())] * 3, names=names)
-        rows, wanted = left.column("vector").to_pylist(), right.column("vector").to_pylist()
+        rows, wanted = left.column("vector").to_pylist(), right.column("query").to_pylist()
         width = max(max(map(len, rows)), max(map(len, wanted)))
         tree = KDTree(left.column("vec_id").to_numpy(), as_matrix(rows, width))
-        ids = right.column("vec_id").to_numpy()
+        ids = right.column("query_id").to_numpy()
         ids_found, scores = tree.search(ids, as_matrix(wanted, width), k, right.column("kth").to_numpy())
         real = (scores > NONE) & (ids_found < np.iinfo(np.int64).max)
         return pa.table([np.repeat(ids, k).reshape(-1, k)[real], ids_found[real], scores[real]], names=names)
@@ -126,13 +126,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int
         )
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    home = F.pmod(F.col("vec_id"), F.lit(shards))
+    home = F.pmod(F.col("query_id"), F.lit(shards))
     first = cut_lineage(searched(asked.withColumn("kth", F.lit(NONE)), F.array(home)))
     if shards == 1:
         found = first
     else:
         kth = first.groupBy("query_id").agg(F.min("score").alias("low"), F.count("*").alias("n"))
-        known = asked.join(kth.withColumnRenamed("query_id", "vec_id"), "vec_id", "left").withColumn(
+        known = asked.join(kth, "query_id", "left").withColumn(
             "kth", F.when(F.col("n") >= k, F.col("low")).otherwise(F.lit(NONE))).drop("low", "n")
         others = F.array_except(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")), F.array(home))
         found = first.unionByName(searched(known, others))

@@ -82,7 +82,7 @@ def read_page(page: str) -> tuple[list[str], list[tuple[str, str, bool]]]:
         nonlocal linked, plain
         joined = " ".join(entities.unescape("".join(text)).split())
         if joined:
-            place = "/".join(places)
+            place = "/".join([*places, "a"] if linked > plain else places)
             blocks.append((place, joined, linked > plain))
             stream.append(f"#{place}")
         text.clear()
