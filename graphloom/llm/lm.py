@@ -71,6 +71,24 @@ def count_words(docs: DataFrame) -> DataFrame:
     )
 
 
+def common_words(counts: DataFrame) -> list[tuple[bytes, int]]:
+    """The commonest words with their counts, at most ``LISTED``.
+
+    A histogram of counts (some hundred steps) tells how common a listed word must be,
+    so only those words travel.
+    """
+    level = F.floor(F.log2("n") * 16)
+    least, total = None, 0
+    for step in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        total += step["count"]
+        if total > LISTED:
+            break
+        least = step["level"]
+    if least is None:
+        return []
+    return sorted(((bytes(r["word"]), r["n"]) for r in counts.where(level >= least).collect()), key=lambda w: (-w[1], w[0]))
+
+
 def contexts_of(classes: np.ndarray) -> np.ndarray:
     """For each token the pair of context words read last before it, as one number."""
     common = classes < CONTEXT
@@ -136,7 +154,7 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
     learnt = rows.where(~F.col("held_out"))
     counts = cut_lineage(count_words(learnt))
     n_all, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    listed = [(bytes(r["word"]), r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(LISTED).collect()]
+    listed = common_words(counts)
     classes = {w: i if i < OWN else group_of(w) for i, (w, _) in enumerate(listed)}
     amounts = dict(listed)
     own = [w for w, _ in listed[:OWN]]
