@@ -15,9 +15,10 @@ from graphloom.functions.text import stringify, widen
 from graphloom.operators.batches import number_rows
 from graphloom.operators.graph import as_graph, pack_properties
 from graphloom.plans import load
-from graphloom.session import work_dir
+from graphloom.session import cut_lineage, work_dir
 from graphloom.sources import cells, ranged
 from graphloom.sources.files import custom_lines, edge_list_text, landing_table
+from graphloom.store import GraphStore
 
 
 def hash_vertex_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,19 +44,16 @@ def extend_dictionary(keys: DataFrame, dictionary: DataFrame | None) -> DataFram
     return dictionary.select("acct_key", "id").unionByName(new_ids)
 
 
-def surrogate_id_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    """The surrogate-id dictionary of account keys after extending a stored one.
+def surrogate_id_dictionary(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The surrogate-id dictionary of account keys, stored after covering all of them.
 
-    The dictionary lives under ``<work>/dictionary``; each run writes a new
-    version next to the one it extends, so no run renumbers earlier keys.
+    ``state`` is the folder that keeps the dictionary between runs: keys it already
+    has keep their ids.  Default: a new folder.
     """
-    root = work_dir(spark, "key-dictionary")
+    store = GraphStore(spark, state or work_dir(spark, "key-dictionary"))
     keys = landing_table(spark, folder, "account_rows").select("acct_key")
-    first = extend_dictionary(keys, None)
-    first.write.mode("overwrite").parquet(f"{root}/v1")
-    again = extend_dictionary(keys, spark.read.parquet(f"{root}/v1"))
-    again.write.mode("overwrite").parquet(f"{root}/v2")
-    return spark.read.parquet(f"{root}/v2")
+    known = store.read("dictionary", "account") if store.exists("dictionary", "account") else None
+    return store.write("dictionary", "account", extend_dictionary(keys, known))
 
 
 def _failed_list(pairs: list[tuple[str, F.Column]]) -> F.Column:
@@ -155,21 +153,18 @@ def multi_label_edge_union(spark: SparkSession, folder: str) -> DataFrame:
     return both.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 
-def scan_columns(table: DataFrame, keys: list[str], props: list[str] | str | None) -> DataFrame:
-    """Keys plus all (``"all"``), chosen (a list) or no (None) properties."""
-    if props == "all":
-        return table
-    return table.select(*keys, *(props or []))
-
-
 def vertex_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Loaded accounts as id plus the chosen properties name and city."""
-    return scan_columns(load.accounts(spark, folder).table, ["id"], ["name", "city"])
+    """Accounts stored by a load, read back as id plus the chosen properties name and city."""
+    root = work_dir(spark, "account-scan")
+    load.write_label(GraphStore(spark, root), load.accounts(spark, folder))
+    return GraphStore(spark, root).vertices("account", ["name", "city"])
 
 
 def edge_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Loaded follow edges as src, dst, rank plus the chosen property strength."""
-    return scan_columns(load.follows(spark, folder).table, ["src", "dst", "rank"], ["strength"])
+    """Follow edges stored by a load, read back with the chosen property strength."""
+    root = work_dir(spark, "follow-scan")
+    load.write_label(GraphStore(spark, root), load.follows(spark, folder))
+    return GraphStore(spark, root).edges("follow", ["strength"])
 
 
 def wide_column_pivot(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,21 +172,25 @@ def wide_column_pivot(spark: SparkSession, folder: str) -> DataFrame:
     return cells.pivot_cells(landing_table(spark, folder, "account_cells"), "p", ["name", "city", "age", "nick"])
 
 
-def ranged_extract_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Payments in 16 even ranges by (payment_id, other columns), with resume state.
+def ranged_extract_resume(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Payments in 16 even ranges by (payment_id, other columns), each written before it counts.
 
-    Runs once from no saved state, records every range as finished, and
-    checks that a resumed run then has nothing left to read.
+    ``state`` is the folder of an earlier extract of the same rows: its finished
+    ranges are kept and only the others are extracted.  Default: a new folder.
     """
-    rows = landing_table(spark, folder, "payment_rows")
-    order = ["payment_id"] + [c for c in rows.columns if c != "payment_id"]
-    progress = f"{work_dir(spark, 'ranged-extract')}/progress"
-    n_rows = rows.count()
-    done = ranged.read_progress(spark, progress, n_rows, 16)
-    out = ranged.ranged_extract(rows, order, 16, done, n_rows)
-    result = out.select("payment_id", "range", "position")
-    ranged.save_progress(spark, progress, n_rows, 16, set(range(16)))
-    return result
+    store = GraphStore(spark, state or work_dir(spark, "ranged-extract"))
+    unfinished = [r for r in range(16) if not store.exists("range", str(r))]
+    if unfinished:
+        rows = landing_table(spark, folder, "payment_rows")
+        order = ["payment_id"] + [c for c in rows.columns if c != "payment_id"]
+        ranges = cut_lineage(ranged.ranged_extract(rows, order, 16, set(range(16)) - set(unfinished))
+                             .select("payment_id", "range", "position"))
+        for r in unfinished:
+            store.write("range", str(r), ranges.where(F.col("range") == r))
+    out = store.read("range", "0")
+    for r in range(1, 16):
+        out = out.unionByName(store.read("range", str(r)))
+    return out
 
 
 def text_edge_lines(spark: SparkSession, folder: str) -> DataFrame:

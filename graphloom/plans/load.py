@@ -89,15 +89,13 @@ def payments(spark: SparkSession, folder: str) -> LabelLoad:
 class WrittenLabel:
     label: str
     table: DataFrame
-    loaded: int
-    rejected: int
+    rejects: DataFrame
 
 
 def write_label(store: GraphStore, load: LabelLoad) -> WrittenLabel:
-    """Write a label's table and its quarantine, and count both as written."""
+    """Write a label's table and its quarantine."""
     table = store.write(load.kind, load.label, load.table)
-    rejects = store.write("quarantine", load.label, load.rejects)
-    return WrittenLabel(load.label, table, table.count(), rejects.count())
+    return WrittenLabel(load.label, table, store.write("quarantine", load.label, load.rejects))
 
 
 def account_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,10 +142,13 @@ def replay_failures(spark: SparkSession, folder: str, failures: DataFrame) -> tu
 
     A payload is the refused source row as JSON.  Account rows need a valid
     integer key and an age within int8 (or null); follow rows need valid
-    endpoint keys and a rank.
+    endpoint keys and a rank.  A row that a later check of the load refuses fails
+    with that reason, and so does every row of another label: none is lost.
     """
     from graphloom.functions.keys import int_key_reason, parse_int_key
 
+    if "attempt" not in failures.columns:  # the rejects of a load, not yet retried
+        failures = failures.withColumn("attempt", F.lit(0))
     distinct = failures.groupBy("label", "payload").agg(F.max("attempt").alias("attempt"))
     account_schema_ = _payload_schema(spark, folder, "account_rows")
     follow_schema_ = _payload_schema(spark, folder, "follow_rows")
@@ -177,20 +178,25 @@ def replay_failures(spark: SparkSession, folder: str, failures: DataFrame) -> tu
         parse_int_key(F.col("p.dst_key")).cast("string"), F.lit("@"), F.col("p.rank").cast("string"),
     )
     fol_status = fol.select("label", "payload", fol_key.alias("key"), fol_reason.alias("reason"), "attempt", "p")
-    def finish(df: DataFrame) -> DataFrame:
-        return df.select(
-            "label", "payload", "key",
-            F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("failed")).alias("status"),
-            "reason", (F.col("attempt") + 1).cast("int").alias("attempt"),
-        )
-    status = finish(acc_status).unionByName(finish(fol_status))
-    passing_accounts = acc_status.where(F.col("reason").isNull()).select("p.*")
-    passing_follows = fol_status.where(F.col("reason").isNull()).select("p.*")
+    other = distinct.where(~F.coalesce(F.col("label").isin("account", "follow"), F.lit(False))).select(
+        "label", "payload", F.lit(None).cast("string").alias("key"), F.lit("no mapping for this label").alias("reason"), "attempt")
     loads = {
-        "account": load_vertices(passing_accounts, ACCOUNT, account_schema(spark, folder)),
-        "follow": load_edges(passing_follows, FOLLOW, FOLLOW_SCHEMA),
+        "account": load_vertices(acc_status.where(F.col("reason").isNull()).select("p.*"), ACCOUNT, account_schema(spark, folder)),
+        "follow": load_edges(fol_status.where(F.col("reason").isNull()).select("p.*"), FOLLOW, FOLLOW_SCHEMA),
     }
-    return status, loads
+
+    def checked(df: DataFrame, load: LabelLoad) -> DataFrame:
+        """Statuses with the reason of the load's own checks where only those refuse the row."""
+        refused = load.rejects.groupBy(F.col("payload").alias("row")).agg(F.min("reason").alias("late"))
+        return df.withColumn("row", F.to_json("p")).join(refused, "row", "left").select(
+            "label", "payload", "key", F.coalesce("reason", "late").alias("reason"), "attempt")
+
+    status = checked(acc_status, loads["account"]).unionByName(checked(fol_status, loads["follow"])).unionByName(other)
+    return status.select(
+        "label", "payload", "key",
+        F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("failed")).alias("status"),
+        "reason", (F.col("attempt") + 1).cast("int").alias("attempt"),
+    ), loads
 
 
 def _merge_into(store: GraphStore, kind: str, label: str, rows: DataFrame, key: list[str]) -> DataFrame:

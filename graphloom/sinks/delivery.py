@@ -4,8 +4,8 @@
 inside ``mapInPandas`` tasks, with one rate limiter per task, and records a
 status row per batch (``ok`` or ``failed`` with the error).  A failed batch
 does not stop the job.  Statuses are written to a status folder; a later run
-over the same folder skips batches already recorded as ``ok``, so rerunning a
-job never resends what was delivered.  (Within one run a lost task can resend
+over the same folder skips batches recorded as ``ok`` with the same statement, so
+rerunning a job never resends what was delivered and a changed statement is sent.  (Within one run a lost task can resend
 its batches: delivery is at-least-once, so ``send`` should be idempotent.)
 """
 
@@ -78,16 +78,20 @@ def deliver(batches: DataFrame, send: Callable[[str], None], status_dir: str,
     run are appended to ``status_dir`` as one new folder.
     """
     spark = batches.sparkSession
-    keys = list(keys)
+    columns = list(keys)
+    keys = [*columns, "digest"]
+    batches = batches.withColumn("digest", F.sha2("statement", 256))
     try:
         done = spark.read.parquet(status_dir).where(F.col("status") == "ok").select(*keys).distinct()
         todo = batches.join(done, keys, "left_anti")
-    except AnalysisException:
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
         todo = batches
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in batches.schema.fields if f.name in keys)
     sent = todo.select(*keys, "statement").mapInPandas(_sender(send, keys, rate), f"{key_schema}, {STATUS_SCHEMA}")
     sent.write.mode("overwrite").parquet(f"{status_dir.rstrip('/')}/run={uuid.uuid4().hex}")
-    return spark.read.parquet(status_dir).drop("run")
+    return spark.read.parquet(status_dir).drop("run", "digest")
 
 
 class FolderSink:
@@ -111,5 +115,5 @@ class FolderSink:
 
         os.makedirs(self.folder, exist_ok=True)
         name = hashlib.sha256(statement.encode("utf-8")).hexdigest()[:32]
-        with open(f"{self.folder}/{name}.ngql", "w", encoding="utf-8") as fh:
+        with open(f"{self.folder}/{name}.txt", "w", encoding="utf-8") as fh:
             fh.write(statement)

@@ -2,38 +2,59 @@
 
 Layout under ``root``::
 
-    vertex/<label>/v<k>/      one table per vertex label (id, props...)
-    edge/<label>/v<k>/        one table per edge label (src, dst, rank, props...)
-    quarantine/<label>/v<k>/  rejected rows (label, kind, payload, reason, ...)
-
-Every write goes to a new version folder ``v<k>``, so a table is never
-overwritten while a plan still reads it (a merge reads the old version and
-writes the next one).  The store remembers the current version of each table
-for the rest of the job; a store is opened per job on a fresh root, or on a
-root whose earlier versions the job means to replace.
+    vertex/<label>/<version>/      one table per vertex label (id, props...)
+    edge/<label>/<version>/        one table per edge label (src, dst, rank, props...)
+    quarantine/<label>/<version>/  rejected rows (label, kind, payload, reason, ...)
+    <kind>/<label>/versions/       one row per finished version: its number and folder
+
+Every write goes to a new folder, so a table is never overwritten while a plan
+still reads it (a merge reads the old version and writes the next one).  A
+version counts once it is recorded, after all its rows are written: a later job
+that opens the same root reads the last finished version and adds the next.
+One job at a time may write a table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 class GraphStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._version: dict[tuple[str, str], int] = {}
+        self._current: dict[tuple[str, str], tuple[int, str]] = {}
 
     def _base(self, kind: str, label: str) -> str:
         return f"{self.root}/{kind}/{label}"
 
-    def version(self, kind: str, label: str) -> int:
+    def _latest(self, kind: str, label: str) -> tuple[int, str] | None:
+        """Number and folder of the last finished version, from the record in the folder."""
         key = (kind, label)
-        return self._version.get(key, 0)
+        if key not in self._current:
+            try:
+                record = self.spark.read.schema("version int, folder string").parquet(f"{self._base(kind, label)}/versions")
+            except AnalysisException as error:
+                if "PATH_NOT_FOUND" not in str(error):
+                    raise
+                return None
+            last = record.agg(F.max(F.struct("version", "folder")).alias("last")).first()["last"]
+            if last is None:
+                return None
+            self._current[key] = (last["version"], last["folder"])
+        return self._current[key]
+
+    def version(self, kind: str, label: str) -> int:
+        latest = self._latest(kind, label)
+        return latest[0] if latest else 0
 
     def path(self, kind: str, label: str) -> str | None:
-        v = self.version(kind, label)
-        return f"{self._base(kind, label)}/v{v}" if v else None
+        latest = self._latest(kind, label)
+        return f"{self._base(kind, label)}/{latest[1]}" if latest else None
 
     def exists(self, kind: str, label: str) -> bool:
         return self.version(kind, label) > 0
@@ -47,12 +68,15 @@ class GraphStore:
     def write(self, kind: str, label: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the next version of a table and return the stored copy."""
         v = self.version(kind, label) + 1
-        path = f"{self._base(kind, label)}/v{v}"
-        writer = df.write.mode("overwrite")
+        folder = f"v{v}-{uuid.uuid4().hex[:12]}"
+        path = f"{self._base(kind, label)}/{folder}"
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._version[(kind, label)] = v
+        record = self.spark.createDataFrame([(v, folder)], "version int, folder string")
+        record.coalesce(1).write.mode("append").parquet(f"{self._base(kind, label)}/versions")
+        self._current[(kind, label)] = (v, folder)
         return self.spark.read.parquet(path)
 
     def vertices(self, label: str, props: list[str] | str | None = "all") -> DataFrame:

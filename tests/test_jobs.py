@@ -279,3 +279,59 @@ def test_union_and_packing(spark):
     packed = pack_properties(spark.createDataFrame([(1, 2, 0, 0.5, "n")], "src long, dst long, rank long, s double, note string"),
                              ["src", "dst", "rank"])
     assert packed.first()["props"]["note"] == "n"
+
+
+def test_a_later_job_reads_and_extends_a_stored_graph(spark, scratch):
+    one = spark.createDataFrame([(1,)], "id bigint")
+    GraphStore(spark, f"{scratch}/g").write("vertex", "a", one)
+    later = GraphStore(spark, f"{scratch}/g")
+    assert [r.id for r in later.vertices("a").collect()] == [1]
+    later.write("vertex", "a", later.vertices("a").unionByName(spark.createDataFrame([(2,)], "id bigint")))
+    assert GraphStore(spark, f"{scratch}/g").vertices("a").count() == 2
+
+
+def test_stream_survives_bad_bytes_and_a_new_checkpoint(spark, scratch):
+    # made-up messages: a value that is not UTF-8, JSON after a blank, then a later edge
+    def messages(*values):
+        rows = [("graph.follow", 0, i, None, v, dt.datetime(2026, 1, 1, 0, 0, i), 0) for i, v in enumerate(values)]
+        return spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary, "
+                                           "timestamp timestamp, timestampType int")
+
+    edge = b'{"src":"%d","dst":"2","rank":"0"}'
+    for values in ((b"\xff\xfe{", b" " + edge % 1), (edge % 3,)):
+        feeds.upsert_batch(feeds.decode_follow(messages(*values)), 0, f"{scratch}/s", ["src", "dst", "rank"])
+    assert sorted(r.src for r in feeds.current_table(spark, f"{scratch}/s").collect()) == [1, 3]
+    bad = spark.read.parquet(f"{scratch}/s/quarantine").collect()
+    assert [bytes(r["_value"]) for r in bad] == [b"\xff\xfe{"]
+
+
+def test_changed_statements_are_sent(spark, scratch):
+    from graphloom.sinks.delivery import FolderSink, deliver
+
+    for text in ("first", "second", "second"):
+        deliver(spark.createDataFrame([(1, text)], "batch long, statement string"), FolderSink(f"{scratch}/out"), f"{scratch}/status")
+    assert spark.read.parquet(f"{scratch}/status").count() == 2
+    assert len(list(__import__("pathlib").Path(f"{scratch}/out").iterdir())) == 2
+
+
+def test_replay_keeps_every_row(spark, tiny, scratch):
+    from graphloom.plans import load
+
+    rows = [("account", "vertex", '{"acct_key":"5","age":3,"born":"not a date"}', "x"),
+            ("payment", "edge", '{"payment_id":1}', "x"), ("account", "vertex", '{"acct_key":"6","age":3}', "x")]
+    status = load.replay_into(GraphStore(spark, f"{scratch}/g"), spark, tiny,
+                              spark.createDataFrame(rows, "label string, kind string, payload string, reason string"))
+    stored = {r.id for r in GraphStore(spark, f"{scratch}/g").vertices("account").collect()}
+    assert status.count() == 3
+    assert {int(r.key) for r in status.where("status = 'loaded'").collect()} == stored
+
+
+def test_extract_and_dictionary_go_on_where_they_stopped(spark, tiny, scratch):
+    from graphloom.plans import conversions
+
+    first = conversions.ranged_extract_resume(spark, tiny, f"{scratch}/x")
+    again = conversions.ranged_extract_resume(spark, tiny, f"{scratch}/x")
+    assert first.count() == spark.read.parquet(f"{tiny}/payment_rows.parquet").count() == again.count()
+    assert GraphStore(spark, f"{scratch}/x").version("range", "3") == 1
+    ids = {tuple(r) for r in conversions.surrogate_id_dictionary(spark, tiny, f"{scratch}/d").collect()}
+    assert ids == {tuple(r) for r in conversions.surrogate_id_dictionary(spark, tiny, f"{scratch}/d").collect()}
