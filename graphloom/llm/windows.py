@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.session import cut_lineage, ship_module, work_dir
+from graphloom.session import cut_lineage, ship_module
 
 ship_module(__name__)
 
@@ -144,52 +144,39 @@ def repeated_passages(docs: DataFrame, words: int = 50, width: int = 5, similari
         .withColumn("source_low", F.greatest(F.floor((F.col("low") - F.col("shift")) / STEP) * STEP, F.lit(0)).cast("int"))
         .withColumn("source_high", (F.ceil((F.col("high") - F.col("shift") + 1) / STEP) * STEP).cast("int"))
     )
-    wanted = (
-        pairs.select("doc_id", "low", (F.col("high") + 1).alias("high"))
-        .unionByName(pairs.select(F.col("source_id").alias("doc_id"), F.col("source_low").alias("low"),
-                                  F.col("source_high").alias("high")))
-        .distinct().groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("parts"))
-    )
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}
         for batch in batches:
-            for doc, text, parts in zip(*batch.columns):
-                codes = shingles(text.as_py(), width, known).astype(np.uint16)
-                spans = [(p["low"], p["high"]) for p in parts.as_py()]
-                for at in range(0, len(spans), 1000):
-                    some = spans[at: at + 1000]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([doc.as_py()] * len(some), pa.int64()), pa.array([a for a, _ in some], pa.int32()),
-                         pa.array([b for _, b in some], pa.int32()),
-                         pa.array([codes[a:b].tobytes() for a, b in some], pa.binary())],
-                        names=["doc_id", "low", "high", "codes"])
+            codes = [shingles(t.as_py(), width, known).astype(np.uint16).tobytes() for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.binary())], names=["doc_id", "codes"])
 
-    folder = work_dir(docs.sparkSession, "passages")
-    texts.join(wanted, "doc_id").select("doc_id", "text", "parts").mapInArrow(
-        cut, "doc_id long, low int, high int, codes binary").write.parquet(folder)
-    parts = docs.sparkSession.read.parquet(folder)
+    # two bytes a shingle are enough to compare texts that already meet, and less than the text
+    codes = texts.mapInArrow(coded, "doc_id long, codes binary")
+    wanted = (
+        pairs.select(F.col("source_id").alias("doc_id"), "source_low", "source_high").distinct()
+    )
+    theirs = codes.join(wanted, "doc_id").select(
+        F.col("doc_id").alias("source_id"), "source_low", "source_high",
+        F.expr("substring(codes, 2 * source_low + 1, 2 * (source_high - source_low))").alias("other"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            columns = [c.to_pylist() for c in batch.columns]
-            for doc, source, shift, low, source_low, mine, other in zip(*columns):
-                mine, other = np.frombuffer(mine, np.uint16), np.frombuffer(other, np.uint16)
-                other = other[low - shift - source_low:]
-                n = min(len(mine), len(other))
+            for doc, source, shift, low, high, source_low, other, mine in zip(*(c.to_pylist() for c in batch.columns)):
+                mine = np.frombuffer(mine, np.uint16)
+                other = np.frombuffer(other, np.uint16)[low - shift - source_low:]
+                n = min(len(mine), len(other), high + 1 - low)
                 for start, end in matched(mine[:n], other[:n], shortest, similarity):
                     out.append((doc, low + start, low + end + width - 2, source, low + start - shift))
             columns = list(zip(*out)) if out else [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                              names=["doc_id", "first_word", "last_word", "source_id", "source_word"])
 
-    own = parts.select("doc_id", "low", (F.col("high") - 1).alias("high"), F.col("codes").alias("mine"))
-    theirs = parts.select(F.col("doc_id").alias("source_id"), F.col("low").alias("source_low"),
-                          F.col("high").alias("source_high"), F.col("codes").alias("other"))
     return (
-        pairs.join(own, ["doc_id", "low", "high"]).join(theirs, ["source_id", "source_low", "source_high"])
-        .select("doc_id", "source_id", "shift", "low", "source_low", "mine", "other")
+        pairs.join(theirs, ["source_id", "source_low", "source_high"]).join(codes, "doc_id")
+        .select("doc_id", "source_id", "shift", "low", "high", "source_low", "other",
+                F.expr("substring(codes, 2 * low + 1, 2 * (high - low + 1))").alias("mine"))
         .mapInArrow(compare, "doc_id long, first_word long, last_word long, source_id long, source_word long")
         .distinct()
     )
