@@ -28,6 +28,9 @@ STEP = 32
 #: A window is one long: its place above two reaches (to the first start, to the last
 #: end) of 18 bits each; longer reaches are cut, as one window never needs them.
 REACH = (1 << 18) - 1
+#: The commonest signatures, and the parts their windows are dealt to: any other
+#: signature has less than one window in COMMON.
+COMMON, PARTS = 1000, 64
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -37,21 +40,37 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def shingles(text: bytes | None, width: int, known: dict[bytes, int]) -> np.ndarray:
-    """Hash of every run of ``width`` lower-cased words; ``known`` caches word hashes."""
-    words = (text or b"").lower().split()
-    n = len(words) - width + 1
-    if n < 1:
-        return np.empty(0, np.uint64)
+def shingles(texts: list[bytes | None], width: int, known: dict[bytes, int]) -> list[np.ndarray]:
+    """For each text the hash of every run of ``width`` lower-cased words; ``known`` caches
+    word hashes.  The texts are hashed as one sequence, and runs over a border are left out."""
+    words: list[bytes] = []
+    ends = [0]
+    for text in texts:
+        words += (text or b"").lower().split()
+        ends.append(len(words))
     if len(known) > 500_000:
         known.clear()
     for word in set(words).difference(known):
         known[word] = xxhash.xxh64_intdigest(word)
-    codes = np.array(list(map(known.__getitem__, words)), np.uint64)
+    codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    n = max(len(words) - width + 1, 0)
     out = np.zeros(n, np.uint64)
     for i in range(width):
         out = scramble(out * MIX + codes[i: i + n])
-    return out
+    return [out[start: max(end - width + 1, start)] for start, end in zip(ends, ends[1:])]
+
+
+def portions(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[bytes | None]]]:
+    """Ids and texts of a batch of ``doc_id, text``, about a megabyte of text at a time."""
+    start, held, texts = 0, 0, []
+    for i, text in enumerate(batch.column(1)):
+        texts.append(text.as_py())
+        held += len(texts[-1] or b"")
+        if held > 1_000_000:
+            yield batch.column(0).slice(start, len(texts)), texts
+            start, held, texts = i + 1, 0, []
+    if texts:
+        yield batch.column(0).slice(start), texts
 
 
 def compact_windows(values: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
@@ -106,37 +125,42 @@ def repeated_passages(docs: DataFrame, words: int = 50, width: int = 5, similari
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = scramble(np.arange(1, functions + 1, dtype=np.uint64))
         known: dict[bytes, int] = {}
-        for whole in batches:
-            for start in range(0, whole.num_rows, 500):
-                batch = whole.slice(start, 500)
-                rows, keys, places = [], [], []
-                for i, text in enumerate(batch.column(1)):
-                    codes = shingles(text.as_py(), width, known)
-                    for seed in seeds if len(codes) >= shortest else ():
-                        values = scramble(codes ^ seed)
-                        found = np.array(compact_windows(values, shortest))
-                        keys.append(values[found[:, 1]])
-                        places.append(found)
-                        rows += [i] * len(found)
-                if rows:
-                    low, at, high = np.concatenate(places).T
-                    place = at << 36 | np.minimum(at - low, REACH) << 18 | np.minimum(high - at, REACH)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(keys).view(np.int64)), batch.column(0).take(pa.array(rows)), pa.array(place)],
-                        names=["key", "doc_id", "place"])
+        for ids, held in (portion for batch in batches for portion in portions(batch)):
+            rows, keys, places = [], [], []
+            for i, codes in enumerate(shingles(held, width, known)):
+                for seed in seeds if len(codes) >= shortest else ():
+                    values = scramble(codes ^ seed)
+                    found = np.array(compact_windows(values, shortest))
+                    keys.append(values[found[:, 1]])
+                    places.append(found)
+                    rows += [i] * len(found)
+            if rows:
+                low, at, high = np.concatenate(places).T
+                place = at << 36 | np.minimum(at - low, REACH) << 18 | np.minimum(high - at, REACH)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(keys).view(np.int64)), ids.take(pa.array(rows)), pa.array(place)],
+                    names=["key", "doc_id", "place"])
 
     found = texts.mapInArrow(windows, "key long, doc_id long, place long")
-    sources = (
+    sources = cut_lineage(
         found.groupBy("key")
-        .agg(F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("source_place"), F.max("doc_id").alias("_most"))
+        .agg(F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("source_place"),
+             F.max("doc_id").alias("_most"), F.count("*").alias("_n"))
         .where("_most <> source_id").drop("_most")
     )
+    # windows of the commonest signatures are dealt over PARTS joins, each with a copy of the source
+    common = F.broadcast(
+        sources.where(F.col("_n") > PARTS).orderBy(F.desc("_n"), "key").limit(COMMON).select("key", F.lit(True).alias("_common")))
+    part = F.when(F.col("_common"), F.pmod(F.hash("doc_id"), F.lit(PARTS))).otherwise(0)
+    parts = F.when(F.col("_common"), F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0)))
+    dealt = found.join(common, "key", "left").withColumn("_part", part).drop("_common")
+    sources = sources.join(common, "key", "left").withColumn("_part", F.explode(parts)).drop("_common", "_n")
     # windows meet where both reach: a stretch long enough in both texts around the shared shingle
     before, after = (F.expr(f"least({side('place')}, {side('source_place')})") for side in (
         lambda c: f"(shiftright({c}, 18) & {REACH})", lambda c: f"({c} & {REACH})"))
     at = F.shiftright("place", 36)
     pairs = cut_lineage(
-        found.join(sources, "key").where(F.col("doc_id") != F.col("source_id"))
+        dealt.join(sources, ["key", "_part"]).where(F.col("doc_id") != F.col("source_id"))
         .select("doc_id", "source_id", (at - F.shiftright("source_place", 36)).cast("int").alias("shift"),
                 (at - before).cast("int").alias("low"), (at + after).cast("int").alias("high"))
         .where(F.col("high") - F.col("low") >= shortest - 1)
@@ -147,9 +171,9 @@ def repeated_passages(docs: DataFrame, words: int = 50, width: int = 5, similari
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}
-        for batch in batches:
-            codes = [shingles(t.as_py(), width, known).astype(np.uint16).tobytes() for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.binary())], names=["doc_id", "codes"])
+        for ids, held in (portion for batch in batches for portion in portions(batch)):
+            codes = [c.astype(np.uint16).tobytes() for c in shingles(held, width, known)]
+            yield pa.RecordBatch.from_arrays([ids, pa.array(codes, pa.binary())], names=["doc_id", "codes"])
 
     # two bytes a shingle are enough to compare texts that already meet, and less than the text
     codes = texts.mapInArrow(coded, "doc_id long, codes binary")
