@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,7 +142,7 @@ def repeated_passages(docs: DataFrame, words: int = 50, width: int = 5, similari
                     [pa.array(np.concatenate(keys).view(np.int64)), ids.take(pa.array(rows)), pa.array(place)],
                     names=["key", "doc_id", "place"])
 
-    found = texts.mapInArrow(windows, "key long, doc_id long, place long")
+    found = texts.mapInArrow(windows, "key long, doc_id long, place long").persist(StorageLevel.MEMORY_AND_DISK)
     sources = cut_lineage(
         found.groupBy("key")
         .agg(F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("source_place"),
@@ -168,6 +169,7 @@ def repeated_passages(docs: DataFrame, words: int = 50, width: int = 5, similari
         .withColumn("source_low", F.greatest(F.floor((F.col("low") - F.col("shift")) / STEP) * STEP, F.lit(0)).cast("int"))
         .withColumn("source_high", (F.ceil((F.col("high") - F.col("shift") + 1) / STEP) * STEP).cast("int"))
     )
+    found.unpersist()
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}
