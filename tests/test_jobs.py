@@ -335,3 +335,14 @@ def test_extract_and_dictionary_go_on_where_they_stopped(spark, tiny, scratch):
     assert GraphStore(spark, f"{scratch}/x").version("range", "3") == 1
     ids = {tuple(r) for r in conversions.surrogate_id_dictionary(spark, tiny, f"{scratch}/d").collect()}
     assert ids == {tuple(r) for r in conversions.surrogate_id_dictionary(spark, tiny, f"{scratch}/d").collect()}
+
+
+def test_influence_ranking_lists_the_highest_ranks(spark, tiny):
+    from graphloom.plans import follow_graph, load, reports
+
+    ranks = {r["id"]: r["pagerank"] for r in follow_graph.follow_pagerank(spark, tiny).collect()}
+    accounts = {r["id"]: (r["name"], r["city"]) for r in load.accounts(spark, tiny).table.collect()}
+    best = sorted(ranks, key=lambda i: (-ranks[i], i))[:100]
+    found = sorted(reports.influence_ranking(spark, tiny).collect())
+    assert [(r["position"], r["id"], r["name"], r["city"]) for r in found] == [
+        (n, i, *accounts.get(i, (None, None))) for n, i in enumerate(best, 1)]
