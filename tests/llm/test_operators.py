@@ -134,6 +134,20 @@ def test_repeated_passages_are_found_and_cut(spark, nothing):
     assert windows.repeated_passages(nothing).count() == 0
 
 
+def test_a_passage_of_very_many_documents_is_found_in_each(spark):
+    shared = prose(random.Random(10), "aa", 60)
+    count = windows.PARTS + 60
+
+    def own(i: int, words: int, mark: str) -> str:
+        """Words that no other document has, so that the passage ends where ``shared`` does."""
+        return " ".join(f"{mark}{i}x{j}" for j in range(words))
+
+    rows = [(i, f"{own(i, 50, 'a')} {shared} {own(i, 20, 'b')}") for i in range(count)]
+    found = windows.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["first_word"], r["last_word"], r["source_id"]) for r in found) == [
+        (i, 50, 109, 0) for i in range(1, count)]
+
+
 def test_compact_windows_cover_every_stretch():
     values = np.random.default_rng(0).permutation(60).astype(np.uint64)
     found = windows.compact_windows(values, 7)
