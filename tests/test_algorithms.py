@@ -135,6 +135,40 @@ def test_contract_sums_weights(spark):
     assert got == {(1, 1): 4.0, (1, 3): 1.0, (3, 3): 8.0}
 
 
+@pytest.fixture()
+def no_broadcast(spark, monkeypatch):
+    """Joins instead of broadcasts, and batches of a few sources."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(betweenness, "BATCH_ROWS", 40)
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_betweenness_in_batches_matches_model(spark, no_broadcast):
+    edges = random_graph(8, n=9, m=20)
+    assert as_map(betweenness.betweenness(edges_df(spark, edges), 3)) == pytest.approx(brandes(edges, 3))
+
+
+WEIGHTED = [(a, b, float((a * 7 + b * 3) % 5 + 1)) for a, b in random_graph(9, n=9, m=14)]
+
+
+@pytest.fixture(scope="module")
+def weighted_scores(spark):
+    return as_map(betweenness.weighted_betweenness(edges_df(spark, WEIGHTED), 2))
+
+
+def test_weighted_betweenness_in_batches_is_the_same(spark, weighted_scores, no_broadcast):
+    got = as_map(betweenness.weighted_betweenness(edges_df(spark, WEIGHTED), 2))
+    assert sum(got.values()) > 0
+    assert got == pytest.approx(weighted_scores)
+
+
+def test_betweenness_without_paths(spark):
+    assert as_map(betweenness.betweenness(edges_df(spark, [(1, 1), (2, 2)]))) == {1: 0.0, 2: 0.0}
+    assert betweenness.betweenness(edges_df(spark, [])).isEmpty()
+
+
 def test_weighted_betweenness_prefers_light_paths(spark):
     # 1-2-3 is light, 1-3 heavy: 2 carries the 1..3 pair
     e = edges_df(spark, [(1, 2, 1.0), (2, 3, 1.0), (1, 3, 5.0)])
