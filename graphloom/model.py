@@ -88,7 +88,8 @@ class VertexMapping:
     columns that pick the surviving row among rows of the same id (greatest
     wins); remaining ties go to the greatest converted values, or, with
     ``raw_tie_break``, first to the greatest raw row compared column by column
-    as text.
+    as text.  ``policy`` None takes keys as integers, ``"hash"`` as hashes of their
+    text, ``"text"`` as they are written.
     """
 
     label: str

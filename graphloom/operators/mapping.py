@@ -33,6 +33,8 @@ def _key(df: DataFrame, field: str, policy: str | None) -> tuple[Column, Column]
     if policy == "hash":
         text = raw.cast("string")
         return keys.hash_key(text), F.when(text.isNull(), F.lit(keys.NULL_KEY))
+    if policy == "text":
+        return raw.cast("string"), F.when(raw.isNull(), F.lit(keys.NULL_KEY))
     raise ValueError(f"key policy {policy!r} needs a key dictionary; see graphloom.plans.conversions.extend_dictionary")
 
 

@@ -13,7 +13,7 @@ survivors are deduplicated to one row per key by a deterministic order.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -313,3 +313,13 @@ def dry_run(spark: SparkSession, folder: str) -> DataFrame:
     """Open every configured source of the load and count its rows; write nothing."""
     report = load_graph(spark, graph_spec(spark, folder), None, folder, dry_run=True)
     return report.select("label", F.col("rows").alias("source_rows"))
+
+
+def text_id_graph_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load accounts and follows into a graph whose ids are the keys as written; returns
+    the written follow edges.  Only null keys are refused."""
+    store = GraphStore(spark, work_dir(spark, "text-id-load"))
+    write_label(store, load_vertices(landing_table(spark, folder, "account_rows"), replace(ACCOUNT, policy="text"),
+                                     account_schema(spark, folder)))
+    follow = replace(FOLLOW, src_policy="text", dst_policy="text")
+    return write_label(store, load_edges(landing_table(spark, folder, "follow_rows"), follow, FOLLOW_SCHEMA)).table

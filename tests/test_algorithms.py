@@ -13,6 +13,7 @@ from graphs import (
     strong_components,
     triangles,
     weak_components,
+    weighted_brandes,
 )
 
 from graphloom.operators import betweenness, centrality, communities, paths
@@ -153,15 +154,9 @@ def test_betweenness_in_batches_matches_model(spark, no_broadcast):
 WEIGHTED = [(a, b, float((a * 7 + b * 3) % 5 + 1)) for a, b in random_graph(9, n=9, m=14)]
 
 
-@pytest.fixture(scope="module")
-def weighted_scores(spark):
-    return as_map(betweenness.weighted_betweenness(edges_df(spark, WEIGHTED), 2))
-
-
-def test_weighted_betweenness_in_batches_is_the_same(spark, weighted_scores, no_broadcast):
+def test_weighted_betweenness_in_batches_matches_model(spark, no_broadcast):
     got = as_map(betweenness.weighted_betweenness(edges_df(spark, WEIGHTED), 2))
-    assert sum(got.values()) > 0
-    assert got == pytest.approx(weighted_scores)
+    assert got == pytest.approx(weighted_brandes(WEIGHTED, 2))
 
 
 def test_betweenness_without_paths(spark):
@@ -204,8 +199,6 @@ def test_louvain_on_follow_graph_matches_model(spark, tiny):
 def test_weighted_betweenness_matches_model(spark, seed):
     import random
 
-    from graphs import weighted_brandes
-
     rng = random.Random(seed)
     edges = [(a, b, float(rng.randint(1, 3))) for a, b in random_graph(seed, n=14, m=34)]
     want = weighted_brandes(edges, 3)
