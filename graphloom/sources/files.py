@@ -38,9 +38,12 @@ def json_lines(spark: SparkSession, path: str, schema: StructType | None = None)
 
 
 def csv(spark: SparkSession, path: str, columns: list[str] | None = None, sep: str = ",",
-        header: bool = False) -> DataFrame:
+        header: bool = False, multi_line: bool = False) -> DataFrame:
     """CSV as all-string columns; without a header columns are ``_c0, _c1, ...``.
 
+    ``multi_line`` allows line breaks inside quoted fields; each file is then read by
+    one task, while other files are split.
+
     An empty unquoted field reads as null and a quoted empty field as ``""``.
     When ``columns`` is not given the header (or the first line) fixes the
     column count, read from one line only.
@@ -50,7 +53,7 @@ def csv(spark: SparkSession, path: str, columns: list[str] | None = None, sep: s
         .option("header", header)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("nullValue", None)
         .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
@@ -85,7 +88,8 @@ def edge_table(df: DataFrame, src: str, dst: str, weight: str | None = None) ->
     """Algorithm edges ``src, dst, weight`` from named columns of any source.
 
     Endpoints are parsed as signed 64-bit integers (rows that do not convert are
-    dropped); the weight is read as a double, null (or no weight column) as 1.0.
+    dropped); the weight is read as a double, null (or no weight column) as 1.0,
+    and rows with another weight that does not convert are dropped too.
     """
     def endpoint(name: str) -> Column:
         c = F.col(name)
@@ -93,9 +97,9 @@ def edge_table(df: DataFrame, src: str, dst: str, weight: str | None = None) ->
             return c.cast("long")
         return parse_int_key(c.cast("string"))
 
-    w = F.lit(1.0) if weight is None else F.coalesce(F.col(weight).try_cast("double"), F.lit(1.0))
+    w = F.lit(1.0) if weight is None else F.coalesce(F.col(weight).cast("string"), F.lit("1.0")).try_cast("double")
     out = df.select(endpoint(src).alias("src"), endpoint(dst).alias("dst"), w.alias("weight"))
-    return out.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    return out.where("src is not null and dst is not null and weight is not null")
 
 
 def edge_list_csv(spark: SparkSession, path: str, src: str, dst: str, weight: str | None = None,
