@@ -18,8 +18,14 @@ from graphloom.session import work_dir
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without a letter."""
-    found = langid.identify(docs, langid.train(docs))
+    """Drop documents without a language: null texts and texts without a letter.
+
+    Without any labelled document there is no model, and only those are dropped too.
+    """
+    model = langid.train(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = langid.identify(docs, model)
     return found.where(F.col("lang_pred") != langid.UNDETERMINED).select(*docs.columns)
 
 

@@ -26,6 +26,12 @@ def test_stages_keep_columns_and_take_effect(spark, scratch):
         assert stage(spark, empty, scratch).count() == 0
 
 
+def test_documents_without_labels_stay(spark, scratch):
+    rows = [(1, "kalo miten", None), (2, "\u4e2d\u6587", None), (3, None, None), (4, "", None), (5, "12 34", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.known_languages(spark, docs, scratch).collect()) == [1, 2]
+
+
 def test_run_returns_token_ids(spark, tiny):
     out = corpus_pipeline.run(spark, tiny)
     assert out.where(F.size("token_ids") != F.col("n_tokens")).count() == 0
