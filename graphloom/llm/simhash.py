@@ -52,16 +52,19 @@ def fingerprint(text: bytes, shingle: int) -> int:
     return majority_bits(np.array(hashes, np.uint64))
 
 
-def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id, fingerprint`` (64 bits as a signed long) of every whole text."""
+def fingerprints(docs: DataFrame, shingle: int, row=None) -> DataFrame:
+    """``doc_id, fingerprint`` (64 bits as a signed long) of every whole text, and ``row``,
+    a long that tells rows of one id apart (0 unless given)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(t.as_py() or b"", shingle) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))],
-                                             names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64)), batch.column(2)],
+                                             names=["doc_id", "fingerprint", "row"])
 
-    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, "doc_id long, fingerprint long")
+    row = F.lit(0).cast("long") if row is None else row
+    return docs.select("doc_id", F.col("text").cast("binary"), row.alias("row")).mapInArrow(
+        run, "doc_id long, fingerprint long, row long")
 
 
 class PivotTables:
@@ -177,6 +180,28 @@ def _crowd_links(prints: DataFrame, max_distance: int) -> DataFrame:
     return links.where("src <> dst")
 
 
+def labelled_fingerprints(marked: DataFrame, max_distance: int) -> DataFrame:
+    """``fingerprint, first, component`` of every distinct fingerprint: ``first`` is the
+    row with the smallest id that has it (null ids come last)."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    prints = cut_lineage(marked.groupBy("fingerprint").agg(first))
+    groups = connected_components(near_links(prints, max_distance))
+    return prints.join(groups.withColumnRenamed("id", "fingerprint"), "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint"))
+
+
+def without_copies(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
+    """One row of ``docs`` for every group of near-copies (see ``near_duplicates``): that
+    with the smallest doc_id, also where rows share an id or are repeated as a whole."""
+    row = F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns])
+    labelled = labelled_fingerprints(fingerprints(docs, shingle, row), max_distance)
+    kept = labelled.groupBy("component").agg(F.min("first").alias("first")).select(
+        F.col("first.doc_id").alias("_id"), F.col("first.row").alias("_kept"))
+    rows = docs.withColumn("_row", row)
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_row") == F.col("_kept"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_row"]).drop("_row")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
     """Groups of documents whose SimHash fingerprints are linked by steps of at most
     ``max_distance`` bits: ``doc_id, fingerprint`` (16 hex digits) and ``component_id``,
@@ -187,11 +212,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) ->
     group like any other.  Repeated ids keep a row each.
     """
     marked = cut_lineage(fingerprints(docs, shingle))
-    prints = cut_lineage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    groups = connected_components(near_links(prints, max_distance))
-    labelled = prints.join(groups.withColumnRenamed("id", "fingerprint"), "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint"))
-    firsts = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
+    labelled = labelled_fingerprints(marked, max_distance)
+    firsts = labelled.groupBy("component").agg(F.min("first")["doc_id"].alias("component_id"))
     return (
         marked.join(labelled.join(firsts, "component").select("fingerprint", "component_id"), "fingerprint")
         .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -32,6 +32,16 @@ def test_documents_without_labels_stay(spark, scratch):
     assert sorted(r["doc_id"] for r in corpus_pipeline.known_languages(spark, docs, scratch).collect()) == [1, 2]
 
 
+def test_one_row_stays_of_rows_that_share_an_id(spark, scratch):
+    rng = random.Random(5)
+    a, b, c = (" ".join("".join(rng.choices("ka lo mi ten ra shu".split(), k=3)) for _ in range(60)) for _ in range(3))
+    rows = [(1, a, "s0"), (1, a, "s0"), (1, a, "s1"), (2, b, None), (2, b, None), (2, a, None), (3, b, "s0"),
+            (None, c, None), (None, c, None), (None, a, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.one_of_each(spark, docs, scratch).collect()]
+    assert len(kept) == 3 and set(kept) == {(1, a), (2, b), (None, c)}
+
+
 def test_run_returns_token_ids(spark, tiny):
     out = corpus_pipeline.run(spark, tiny)
     assert out.where(F.size("token_ids") != F.col("n_tokens")).count() == 0
