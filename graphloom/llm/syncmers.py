@@ -17,8 +17,8 @@ BLANKS = " \t\n\x0b\f\r"
 PLACE = (1 << 24) - 1
 
 
-def with_anchors(df: DataFrame, text: str, name: str, run: int = 4, kept: int = 64) -> DataFrame:
-    """Add ``name``: the ``kept`` anchors of ``text`` with the smallest hashes, each once.
+def with_anchors(df: DataFrame, text: str, name: str, run: int = 4) -> DataFrame:
+    """Add ``name``: all anchors of ``text`` in the order of their hashes, each once.
 
     Letters are lower-cased.  A text of fewer than ``run`` words has one anchor, the
     whole of it, and so has an empty or null one.
@@ -36,7 +36,7 @@ def with_anchors(df: DataFrame, text: str, name: str, run: int = 4, kept: int =
             f"if(size({words}) < {run}, array(), filter(sequence(0, size({words}) - {run}), i -> {edge} <= {inner}))"))
         .withColumn(name, F.expr(f"if(size({at}) = 0, {whole}, sort_array({picked}))"))
         .withColumn(name, F.expr(
-            f"slice(filter({name}, (x, i) -> i = 0 or (x & ~{PLACE}L) <> ({name}[greatest(i - 1, 0)] & ~{PLACE}L)), 1, {kept})"))
+            f"filter({name}, (x, i) -> i = 0 or (x & ~{PLACE}L) <> ({name}[greatest(i - 1, 0)] & ~{PLACE}L))"))
         .drop(words, at)
     )
 
@@ -46,21 +46,24 @@ def as_text(anchors: str):
     return F.expr(f"array_join(transform({anchors}, x -> right(lower(lpad(hex(shiftrightunsigned(x, 24)), 10, '0')), 10)), '')")
 
 
-def with_likeness(df: DataFrame, left: str, right: str, name: str, slack: int = 64, kept: int = 64) -> DataFrame:
-    """Add ``name``, from 0 to 1: the share of two fingerprints' smallest anchors that both
-    have, counting those whose offset lies within ``slack`` words of the middle offset."""
-    a, b, both, off = (f"{name}_{part}" for part in ("a", "b", "both", "off"))
+def with_likeness(df: DataFrame, left: str, right: str, name: str, slack: int = 64) -> DataFrame:
+    """Add ``name``, from 0 to 1: the share of two fingerprints' anchors that both have,
+    counting those whose offset lies within ``slack`` words of the middle offset.
+
+    Both are sorted into one array, where shared anchors stand side by side.  The right
+    one's positions are counted from the end of their range, so that a pair's sum gives
+    its offset whichever comes first.
+    """
+    met, off = f"{name}_met", f"{name}_off"
+    before = f"{met}[greatest(i - 1, 0)]"
     return (
-        df.withColumn(a, F.expr(f"transform({left}, x -> shiftright(x, 24))"))
-        .withColumn(b, F.expr(f"transform({right}, x -> shiftright(x, 24))"))
-        .withColumn(both, F.expr(f"slice(sort_array(array_union({a}, {b})), 1, {kept})"))
+        df.withColumn(met, F.expr(f"sort_array(concat({left}, transform({right}, x -> x ^ {PLACE}L)))"))
         .withColumn(off, F.expr(
-            f"sort_array(transform(array_intersect(array_intersect({both}, {a}), {b}), x -> "
-            f"({left}[cast(array_position({a}, x) as int) - 1] & {PLACE}L)"
-            f" - ({right}[cast(array_position({b}, x) as int) - 1] & {PLACE}L)))"))
+            f"sort_array(filter(transform({met}, (x, i) -> if(i > 0 and (x & ~{PLACE}L) = ({before} & ~{PLACE}L), "
+            f"(x & {PLACE}L) + ({before} & {PLACE}L) - {PLACE}L, null)), x -> x is not null))"))
         .withColumn(name, F.expr(
-            f"size(filter({off}, x -> abs(x - {off}[cast(size({off}) / 2 as int)]) <= {slack})) / size({both})"))
-        .drop(a, b, both, off)
+            f"size(filter({off}, x -> abs(x - {off}[cast(size({off}) / 2 as int)]) <= {slack})) / (size({met}) - size({off}))"))
+        .drop(met, off)
     )
 
 
@@ -104,15 +107,17 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     alike the text's fingerprint is to the edited copy's and the next document's.
     A null text counts as empty.
     """
-    rows = with_anchors(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "text", "own")
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     half = "cast(floor(n_chars / 2) as int)"
     rows = (
-        with_next(rows, ["text", "own"])
+        with_next(rows, ["text"])
         .withColumn("n_chars", F.length("text").cast("long"))
         .withColumn("edited", F.expr(f"concat(left(text, cast(n_chars as int) - {half}), left(next.text, {half}))"))
-        .withColumn("following", F.col("next.own")).drop("next", "text")
+        .withColumn("after", F.col("next.text")).drop("next")
     )
-    rows = with_anchors(rows, "edited", "changed")
+    # anchors are as large as the texts, so they are found where they are compared
+    for text, name in (("text", "own"), ("after", "following"), ("edited", "changed")):
+        rows = with_anchors(rows, text, name)
     rows = with_likeness(with_likeness(rows, "own", "changed", "near_edited"), "own", "following", "near_next")
     return rows.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text("own").alias("fingerprint"),

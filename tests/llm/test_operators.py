@@ -223,6 +223,26 @@ def test_fingerprints_follow_their_texts(docs, nothing):
     assert syncmers.fingerprint_documents(nothing).count() == 0
 
 
+def test_fingerprints_keep_the_anchors_of_a_passage_in_long_texts(spark):
+    rng = random.Random(6)
+    shared = prose(rng, "aa", 60)
+    texts = [shared, *(f"{prose(rng, 'bb', 4000 + 500 * i)} {shared} {prose(rng, 'bb', 3000)}" for i in range(2))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    prints = by_id(syncmers.fingerprint_documents(rows), "fingerprint")
+    anchors = [{p[i: i + 10] for i in range(0, len(p), 10)} for _, p in sorted(prints.items())]
+    assert len(anchors[0]) > 10 and anchors[0] <= anchors[1] & anchors[2]
+
+
+def test_likeness_counts_all_anchors_at_one_offset(spark):
+    rng = random.Random(7)
+    hashes = [rng.getrandbits(39) for _ in range(500)]
+    left = [h << 24 | i for i, h in enumerate(hashes[:400])]
+    right = [h << 24 | i + (30 if i < 350 else 5000) for i, h in enumerate(hashes) if i >= 100]
+    df = spark.createDataFrame([(sorted(left), sorted(right))], "a array<long>, b array<long>")
+    for one, other in (("a", "b"), ("b", "a")):
+        assert syncmers.with_likeness(df, one, other, "near").first()["near"] == 250 / 500
+
+
 def test_mix_meets_targets(docs, nothing):
     sized = docs.where("n_chars < 5000").withColumns({"size": mixing.word_count(), "sources": F.array("source")})
     total = sized.agg(F.sum("size")).first()[0]
