@@ -190,20 +190,19 @@ class Wrapper:
             self.slots[place] = (size, linked, text) if mine is None else (
                 mine[0] + size, mine[1] + linked, text if text == mine[2] else "")
 
-    def article_slots(self) -> list[str]:
-        """Slots that hold the article.
+    def article_slots(self) -> tuple[list[str], list[str]]:
+        """Slots that hold the article: those of pages that name it, and those of other pages.
 
-        Places named as lying around an article are out.  If any slot lies inside a
-        named article, only such slots are in.  Otherwise those are in that are not
+        Places named as lying around an article are out.  On a page with a slot inside a
+        named article, only such slots are in.  On others those are in that are not
         mostly links and not the same on every page, or all if nothing is left.
         """
         inner = [p for p in self.slots if "-" not in (marks := "".join(part[:1] for part in p.split("/")))
                  and "~" not in marks[marks.find("+") + 1:]]
-        named = [p for p in inner if any(part.startswith("+") for part in p.split("/"))]
-        if named:
-            return named
-        told = [p for p in inner if 2 * self.slots[p][1] <= self.slots[p][0] and not self.slots[p][2]]
-        return told or inner
+        named = [p for p in inner if "+" in {part[:1] for part in p.split("/")}]
+        others = [p for p in inner if "+" not in {part[:1] for part in p.split("/")}]
+        told = [p for p in others if 2 * self.slots[p][1] <= self.slots[p][0] and not self.slots[p][2]]
+        return named, told or others
 
 
 def page_slots(blocks: list[tuple[str, str, bool]]) -> dict:
@@ -221,7 +220,8 @@ def host(url: str = "url"):
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, slots``: the article slots of each host's wrapper, from all its pages.
+    """``host, named, others``: the article slots of each host's wrapper, from all its
+    pages, for pages that name their article and for other pages.
 
     Tasks align the distinct streams they read and pass on one wrapper per host, so
     a host with most of the pages costs no more at the second step than any other.
@@ -250,12 +250,14 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
                 items, slots = json.loads(kept.as_py())
                 host = name
                 whole.add(list(map(as_tuples, items)), {p: tuple(v) for p, v in slots.items()})
+        named, others = whole.article_slots()
         yield pa.RecordBatch.from_arrays(
-            [pa.array([host], pa.string()), pa.array([whole.article_slots()], pa.list_(pa.string())),
-             pa.array([json.dumps(whole.items)], pa.string())], names=["host", "slots", "wrapper"])
+            [pa.array([host], pa.string()), pa.array([named], pa.list_(pa.string())), pa.array([others], pa.list_(pa.string())),
+             pa.array([json.dumps(whole.items)], pa.string())], names=["host", "named", "others", "wrapper"])
 
     partial = pages.select(host().alias("host"), "html").mapInArrow(read, "host string, wrapper string")
-    return partial.groupBy("host").applyInArrow(join, "host string, slots array<string>, wrapper string")
+    return partial.groupBy("host").applyInArrow(
+        join, "host string, named array<string>, others array<string>, wrapper string")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -266,8 +268,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     article, have an empty text; pages without an address share one wrapper.
     Repeated pages keep a row each.
     """
-    wrappers = cut_lineage(infer_wrappers(pages).select(F.col("host").alias("_host"), "slots"))
-    n, width = wrappers.agg(F.count("*"), F.max(F.length(F.to_json(F.struct("slots"))))).first()
+    wrappers = cut_lineage(infer_wrappers(pages).select(F.col("host").alias("_host"), F.struct("named", "others").alias("slots")))
+    n, width = wrappers.agg(F.count("*"), F.max(F.length(F.to_json("slots")))).first()
     if fits_broadcast(pages.sparkSession, n, (width or 0) + 100):
         wrappers = F.broadcast(wrappers)
 
@@ -275,8 +277,10 @@ def main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             texts = []
             for page, slots in zip(batch.column(2), batch.column(3)):
-                inside = set(slots.as_py() or ())
-                texts.append("\n\n".join(text for place, text, _ in read_page(page.as_py() or "")[1] if place in inside))
+                blocks = read_page(page.as_py() or "")[1]
+                known = slots.as_py() or {"named": [], "others": []}
+                inside = {place for place, _, _ in blocks}.intersection(known["named"]) or set(known["others"])
+                texts.append("\n\n".join(text for place, text, _ in blocks if place in inside))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 names=["page_id", "url", "text", "n_chars"])

@@ -282,6 +282,14 @@ def test_pages_keep_only_their_article(spark):
     assert texts[8] == "Text 0"
 
 
+def test_pages_that_name_no_article_keep_their_text_beside_those_that_do(spark):
+    marked = "<body><nav>Menu</nav><p>Beside</p><article><p>Story {}</p></article></body>"
+    plain = "<body><nav>Menu</nav><section><p>Report {}</p></section></body>"
+    rows = [(i, None, (marked if i < 3 else plain).format(i)) for i in range(6)]
+    texts = by_id(wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")), "text")
+    assert texts == {i: f"{'Story' if i < 3 else 'Report'} {i}" for i in range(6)}
+
+
 def test_wrappers_fold_repeats_and_mark_options():
     one = wrappers.fold(["ul", "li", "#x", "/li", "li", "#x", "/li", "/ul"])
     assert one == ["ul", ("+", "li", "#x", "/li"), "/ul"]
