@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.llm import bpe, kdsearch, langid, lm, mixing, sharding, simhash, syncmers, windows, wrappers
+from graphloom.llm import bpe, kdsearch, langid, lm, mixing, packing, sharding, simhash, syncmers, windows, wrappers
 from graphloom.session import cut_lineage
 
 #: The vocabulary file that documents are encoded with, in the folder TOKENIZER_DIR names.
@@ -93,3 +93,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(id_remainder(3) == 1, F.lit(False))
     model = langid.train(docs.where(~held_out))
     return langid.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every tokenised document in training sequences of 2048 tokens; token 0 ends each."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    pieces = packing.encode_pieces(table(spark, folder, "documents"), vocabulary, end=0, capacity=2048)
+    return packing.best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), 2048)
