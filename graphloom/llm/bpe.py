@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
-from itertools import chain
+from itertools import accumulate, chain, islice
 
 import pyarrow as pa
 import regex
@@ -25,6 +25,9 @@ from graphloom.session import ship_module
 
 ship_module(__name__)
 
+#: Most entries of a task's caches of words, arcs and moves, and texts encoded at a time.
+KEPT, TEXTS = 150_000, 200
+
 #: The split into words that byte-level vocabularies of this kind expect.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -90,6 +93,14 @@ class MergeAutomaton:
                     self.shorter[whole] = rest
                 self.ends[child] = rest if whole is None else whole
                 queue.append(child)
+        self.moves_built = len(self.move)
+
+    def trim(self) -> None:
+        """Forget looked-up arcs and moves once there are many; they can be found again."""
+        if len(self.arcs) > KEPT:
+            self.arcs.clear()
+        if len(self.move) > self.moves_built + KEPT:
+            self.move = dict(islice(self.move.items(), self.moves_built))
 
     def _move(self, node: int, byte: int) -> int:
         at = node
@@ -174,8 +185,9 @@ class Tokenizer:
         words: list[str] = []
         for i, part in enumerate(parts):
             words += [part] if i % 2 else regex.findall(SPLIT, part)
-        if len(self.paths) > 500_000:
+        if len(self.paths) > KEPT:
             self.clear()
+        self.automaton.trim()
         for word in set(words).difference(self.paths):
             self.paths[word] = self.automaton.encode(word.encode())
         return words
@@ -194,8 +206,8 @@ def encode_documents(docs: DataFrame, vocabulary: str, ids: bool = False) -> Dat
     driver can read; its automaton, bounded by the vocabulary, goes to the tasks.
     A null text encodes as an empty one (no tokens).  Returns ``doc_id,
     n_tokens, ids_sha256, decoded_sha256`` and, with ``ids``, the token ids
-    themselves (``token_ids``).  Memory holds one text's tokens at a time
-    besides the batch being read.
+    themselves (``token_ids``).  Memory holds the tokens of a few texts at a time
+    besides the batch being read, and caches of a fixed size.
     """
     with open(vocabulary, encoding="utf-8") as file:
         spec = file.read()
@@ -204,20 +216,21 @@ def encode_documents(docs: DataFrame, vocabulary: str, ids: bool = False) -> Dat
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names: dict[int, str] = {i: str(i) for i in tokenizer.automaton.labels}
-        for batch in batches:
+        for part in (batch.slice(at, TEXTS) for batch in batches for at in range(0, batch.num_rows, TEXTS)):
             rows = []
-            for text in batch.column(1):
+            for text in part.column(1):
                 found = tokenizer.encode(text.as_py() or "")
                 listed = ",".join(map(names.__getitem__, found)).encode()
                 spelled = tokenizer.decode(found).encode()
                 rows.append((len(found), hashlib.sha256(listed).hexdigest(), hashlib.sha256(spelled).hexdigest())
-                            + ((found,) if ids else ()))
-            columns = list(zip(*rows)) if rows else [()] * (4 if ids else 3)
-            types = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32())]
+                            + ((pa.array(found, pa.int32()),) if ids else ()))
+            types = [pa.int64(), pa.string(), pa.string()]
+            columns = [part.column(0), *(pa.array(c, t) for c, t in zip(zip(*rows), types))]
+            if ids:
+                lengths = pa.array([0, *accumulate(len(r[3]) for r in rows)], pa.int32())
+                columns.append(pa.ListArray.from_arrays(lengths, pa.concat_arrays([r[3] for r in rows])))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types))],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids"][: 1 + len(columns)],
-            )
+                columns, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids"][: len(columns)])
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     return docs.select("doc_id", "text").mapInArrow(encode, schema + (", token_ids array<int>" if ids else ""))

@@ -32,6 +32,8 @@ REACH = (1 << 18) - 1
 #: The commonest signatures, and the parts their windows are dealt to: any other
 #: signature has less than one window in COMMON.
 COMMON, PARTS = 1000, 64
+#: Most word hashes that a task keeps.
+KNOWN = 150_000
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -49,7 +51,7 @@ def shingles(texts: list[bytes | None], width: int, known: dict[bytes, int]) ->
     for text in texts:
         words += (text or b"").lower().split()
         ends.append(len(words))
-    if len(known) > 500_000:
+    if len(known) > KNOWN:
         known.clear()
     for word in set(words).difference(known):
         known[word] = xxhash.xxh64_intdigest(word)

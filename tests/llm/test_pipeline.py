@@ -26,6 +26,19 @@ def test_stages_keep_columns_and_take_effect(spark, scratch):
         assert stage(spark, empty, scratch).count() == 0
 
 
+def test_stages_return_the_values_of_extra_columns(spark, scratch):
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("ka lo mi ten ra shu".split(), k=3)) for _ in range(80)) for _ in range(40)]
+    extra = ["score", "size", "uses", "sources", "row", "lang_pred", "fingerprint", "component_id", "col"]
+    rows = [(i, t, "aa", f"s{i % 2}", len(t), *[100 * i + k for k in range(len(extra))]) for i, t in enumerate(texts)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} int" for c in extra)
+    docs = spark.createDataFrame(rows, schema)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = spark.createDataFrame(stage(spark, docs, scratch).collect(), schema)
+        found = docs.collect()
+        assert found and {tuple(r) for r in found} <= set(rows)
+
+
 def test_documents_without_labels_stay(spark, scratch):
     rows = [(1, "kalo miten", None), (2, "\u4e2d\u6587", None), (3, None, None), (4, "", None), (5, "12 34", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
