@@ -25,8 +25,11 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     model = langid.train(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = langid.identify(docs, model)
-    return found.where(F.col("lang_pred") != langid.UNDETERMINED).select(*docs.columns)
+    # the caller's other columns travel in one of their own, away from those that stages add
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    found = langid.identify(docs.select("text", others), model)
+    kept = [F.col(c if c == "text" else f"row.`{c}`") for c in docs.columns]
+    return found.where(F.col("lang_pred") != langid.UNDETERMINED).select(kept)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +44,9 @@ def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents so that sources have their target shares; one used twice has two rows."""
-    sized = docs.withColumns({"size": mixing.word_count(), "sources": F.array("source")})
+    sized = docs.select("doc_id", F.struct("*").alias("row"), mixing.word_count().alias("size"), F.array("source").alias("sources"))
     mixed = mixing.mix(sized, source_weights)
-    return mixed.withColumn("_use", F.explode(F.array_repeat(F.lit(1), F.col("uses")))).select(*docs.columns)
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(1), F.col("uses")))).select("row.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
