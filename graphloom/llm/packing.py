@@ -8,10 +8,11 @@ Pieces then take the planned places by their rank within their length.
 
 from __future__ import annotations
 
-import os
+import json
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphloom.llm.bpe import SPLIT, printable_bytes
 from graphloom.session import cut_lineage, ship_module
 
 ship_module(__name__)
@@ -26,9 +28,10 @@ ship_module(__name__)
 #: A blank between two visible characters always starts a new word of a byte-level
 #: vocabulary, so the stretches between such blanks can be encoded one by one.
 STRETCHES = re.compile(r"(?<=[!-~\w])(?= [!-~\w])")
-
-#: Bytes of encoded stretches that a task keeps between texts, and texts per batch of output.
-KEPT_BYTES, TEXTS = 32 << 20, 500
+#: Latin text, whose letters, digits and blanks are the same to every encoder.
+PLAIN = re.compile(r"[\t\n\r -~\xa1-\u024f]*")
+#: Texts per batch of output.
+TEXTS = 500
 
 
 def plan(lengths: dict[int, int], capacity: int) -> np.ndarray:
@@ -95,45 +98,56 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def encoder(spec: str) -> Callable[[str], np.ndarray]:
+    """The encoding of a vocabulary file's text by the tokenizers library, as an array of ids.
+
+    Plain text goes through tiktoken, which finds the same ids several times faster.
+    """
+    import tiktoken
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_str(spec)
+    library.no_truncation()
+    library.no_padding()
+    data, to_byte = json.loads(spec), printable_bytes()
+    added = {t["content"]: t["id"] for t in data.get("added_tokens") or []}
+    ranks = {bytes(to_byte[c] for c in t): i for t, i in data["model"]["vocab"].items() if t not in added}
+    quick = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+
+    def encode(text: str) -> np.ndarray:
+        if PLAIN.fullmatch(text):
+            return quick.encode_to_numpy(text, allowed_special="all")
+        runs = groupby(STRETCHES.split(text), lambda s: PLAIN.fullmatch(s) is not None)
+        return np.concatenate([
+            quick.encode_to_numpy("".join(run), allowed_special="all") if plain
+            else np.array(library.encode("".join(run), add_special_tokens=False).ids, np.uint32)
+            for plain, run in runs])
+
+    return encode
+
+
 def encode_pieces(docs: DataFrame, vocabulary: str, end: int, capacity: int) -> DataFrame:
     """Token ids of every whole text and the id ``end``, cut into pieces of at most ``capacity``.
 
-    ``vocabulary`` is the path of a byte-level vocabulary file (JSON) that the driver can
-    read.  All pieces of a text but the first are full.  Returns ``doc_id, piece,
-    start`` (the document's tokens before it), ``length`` and ``ids`` (little-endian
-    unsigned 32-bit).  A null or empty text is one piece with ``end`` alone.
+    ``vocabulary`` is the path of a byte-level vocabulary file (JSON, tokens numbered in the
+    order of their merges) that the driver can read.  All pieces of a text but the first are
+    full.  Returns ``doc_id, piece, start`` (the document's tokens before it), ``length``
+    and ``ids`` (little-endian unsigned 32-bit).  A null or empty text is one piece with ``end`` alone.
     """
     with open(vocabulary, encoding="utf-8") as file:
         spec = file.read()
-    last = np.uint32(end).astype("<u4").tobytes()
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                         ("ids", pa.binary())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(spec)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        known: dict[str, bytes] = {}
-        kept = 0
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS):
-                part, rows = batch.slice(at, TEXTS), []
-                for doc, text in zip(part.column(0).to_pylist(), part.column(1)):
-                    words = STRETCHES.split(text.as_py() or "")
-                    if kept > KEPT_BYTES:
-                        known.clear()
-                        kept = 0
-                    for word in set(words).difference(known):
-                        known[word] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-                        kept += len(word) + len(known[word]) + 100
-                    ids = b"".join([*map(known.__getitem__, words), last])
-                    n = len(ids) // 4
-                    cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
-                    rows += [(doc, i, a, b - a, ids[4 * a:4 * b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+        ids_of = encoder(spec)
+        for part in (batch.slice(at, TEXTS) for batch in batches for at in range(0, batch.num_rows, TEXTS)):
+            rows = []
+            for doc, text in zip(part.column(0).to_pylist(), part.column(1)):
+                ids = np.append(ids_of(text.as_py() or ""), end).astype("<u4")
+                cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
+                rows += [(doc, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         encode, "doc_id long, piece int, start long, length long, ids binary")
