@@ -193,7 +193,8 @@ class Tokenizer:
         return words
 
     def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.paths.__getitem__, self.words(text))))
+        words = self.words(text)  # may start a new cache
+        return list(chain.from_iterable(map(self.paths.__getitem__, words)))
 
     def decode(self, ids: list[int]) -> str:
         return self.automaton.decode(ids).decode("utf-8", "replace")

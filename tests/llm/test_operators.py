@@ -74,6 +74,16 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(docs, nothing):
     assert bpe.encode_documents(nothing, path).count() == 0
 
 
+def test_encoding_survives_full_caches(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = bpe.Tokenizer(open(path, encoding="utf-8").read())
+    rng = random.Random(3)
+    texts = [prose(rng, "aa", 40) + " é中" for _ in range(50)]
+    expected = [tokenizer.encode(t) for t in texts]
+    monkeypatch.setattr(bpe, "KEPT", 10)
+    assert [tokenizer.encode(t) for t in texts] == expected
+
+
 def test_near_duplicates_equal_brute_force(docs, nothing):
     rows = sorted(simhash.near_duplicates(docs).collect())
     prints = np.array([int(r["fingerprint"], 16) for r in rows], np.uint64)
