@@ -17,6 +17,20 @@ from graphloom.operators import mapping as mp
 from graphloom.operators.dedup import latest_per_key
 
 
+#: Columns that tell the rows of a label apart.
+KEYS = {"vertex": ["id"], "edge": ["src", "dst", "rank"]}
+
+
+def kind_of(mapping: VertexMapping | EdgeMapping) -> str:
+    return "vertex" if isinstance(mapping, VertexMapping) else "edge"
+
+
+def map_label(source: DataFrame, mapping: VertexMapping | EdgeMapping, schema: LabelSchema | None,
+              carried: tuple[str, ...] = ()) -> DataFrame:
+    """Source rows as rows of either kind of label, refused ones with a reason."""
+    return (mp.map_vertices if isinstance(mapping, VertexMapping) else mp.map_edges)(source, mapping, schema, carried)
+
+
 @dataclass
 class LabelLoad:
     """A loaded label: the deduplicated table and the quarantined source rows."""

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from graphloom.functions import coerce, keys
 from graphloom.functions.coerce import quote
 from graphloom.model import EdgeMapping, LabelSchema, VertexMapping
+from graphloom.store import ORDER
 
 REASON = "_reason"
 PAYLOAD = "_payload"
-ORDER = "_order"
 
 
 def _key(df: DataFrame, field: str, policy: str | None) -> tuple[Column, Column]:
@@ -56,23 +56,25 @@ def _props(df: DataFrame, pairs: list[tuple[str, str]], schema: LabelSchema):
     return values, fails
 
 
-def _raw_order(df: DataFrame, order_by: tuple[str, ...], raw: bool) -> Column:
+def _raw_order(columns: list[str], order_by: tuple[str, ...], raw: bool) -> Column:
     """Order of rows of one key: ``order_by`` columns, then (if ``raw``) the raw row as text."""
     parts = [f"{quote(c)} AS o{i}" for i, c in enumerate(order_by)]
     if raw:
-        parts += [f"CAST({quote(c)} AS STRING) AS r{i}" for i, c in enumerate(df.columns)]
+        parts += [f"CAST({quote(c)} AS STRING) AS r{i}" for i, c in enumerate(columns)]
     if not parts:
         parts = ["0 AS o"]
     return F.expr(f"struct({', '.join(parts)})")
 
 
-def _payload(df: DataFrame) -> Column:
-    """The source row as JSON text."""
-    return F.expr(f"to_json(struct({', '.join(quote(c) for c in df.columns)}))")
+def _payload(columns: list[str]) -> Column:
+    """The source row as JSON text, with times to the microsecond."""
+    return F.to_json(F.struct(*map(quote, columns)), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
 
 
-def map_vertices(df: DataFrame, mapping: VertexMapping, schema: LabelSchema) -> DataFrame:
-    """Columns ``id, <props in mapping order>, _reason, _payload, _order``."""
+def map_vertices(df: DataFrame, mapping: VertexMapping, schema: LabelSchema, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Columns ``id, <props in mapping order>, _reason, _payload, _order``, then the ``carried``
+    columns, which are no part of the source row."""
+    columns = [c for c in df.columns if c not in carried]
     vid, key_reason = _key(df, mapping.id_field, mapping.policy)
     pairs = mapping.props()
     converted, fails = _props(df, pairs, schema)
@@ -85,13 +87,15 @@ def map_vertices(df: DataFrame, mapping: VertexMapping, schema: LabelSchema) ->
         F.col("_id").alias("id"),
         *values,
         F.coalesce(key_fail, *fails).alias(REASON),
-        _payload(df).alias(PAYLOAD),
-        _raw_order(df, mapping.order_by, mapping.raw_tie_break).alias(ORDER),
+        _payload(columns).alias(PAYLOAD),
+        _raw_order(columns, mapping.order_by, mapping.raw_tie_break).alias(ORDER),
+        *carried,
     )
 
 
-def map_edges(df: DataFrame, mapping: EdgeMapping, schema: LabelSchema | None) -> DataFrame:
-    """Columns ``src, dst, rank, <props>, _reason, _payload, _order``."""
+def map_edges(df: DataFrame, mapping: EdgeMapping, schema: LabelSchema | None, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Columns ``src, dst, rank, <props>, _reason, _payload, _order``, then the ``carried`` ones."""
+    columns = [c for c in df.columns if c not in carried]
     src, src_reason = _key(df, mapping.src_field, mapping.src_policy)
     dst, dst_reason = _key(df, mapping.dst_field, mapping.dst_policy)
     if mapping.rank_field is None:
@@ -138,8 +142,9 @@ def map_edges(df: DataFrame, mapping: EdgeMapping, schema: LabelSchema | None) -
         F.col("_rank").alias("rank"),
         *values,
         reason.alias(REASON),
-        _payload(df).alias(PAYLOAD),
-        _raw_order(df, mapping.order_by, mapping.raw_tie_break).alias(ORDER),
+        _payload(columns).alias(PAYLOAD),
+        _raw_order(columns, mapping.order_by, mapping.raw_tie_break).alias(ORDER),
+        *carried,
     )
 
 

@@ -142,13 +142,13 @@ def _feed_rows(spark):
 def test_stream_upsert_survives_restart(spark, scratch):
     msgs = _feed_rows(spark)
     schema = msgs.schema
-    key = ["src", "dst", "rank"]
 
     def run(src_dir, root):
         stream = spark.readStream.schema(schema).parquet(src_dir)
-        q = feeds.start_upsert(stream, feeds.decode_follow, root, key, f"{root}/_checkpoint", available_now=True)
+        store = GraphStore(spark, root)
+        q = feeds.start_load(stream, feeds.decode_follow, store, "edge", "follow", f"{root}/_checkpoint", available_now=True)
         q.awaitTermination()
-        return {tuple(r) for r in feeds.current_table(spark, root).collect()}
+        return {tuple(r) for r in store.edges("follow").collect()}
 
     msgs.where(F.col("offset") <= 2).write.parquet(f"{scratch}/feed/a")
     first = run(f"{scratch}/feed/*", f"{scratch}/out")
@@ -159,8 +159,7 @@ def test_stream_upsert_survives_restart(spark, scratch):
     once = run(f"{scratch}/whole/*", f"{scratch}/out2")
     assert resumed == once
     assert {(r[0], r[1], r[2]) for r in once} == {(1, 2, 0), (3, 4, 7)}
-    rejected = spark.read.parquet(f"{scratch}/out2/quarantine")
-    assert rejected.count() == 3
+    assert GraphStore(spark, f"{scratch}/out2").read("refused", "follow").count() == 3
 
 
 def test_store_versions_do_not_overwrite(spark, scratch):
@@ -298,11 +297,11 @@ def test_stream_survives_bad_bytes_and_a_new_checkpoint(spark, scratch):
                                            "timestamp timestamp, timestampType int")
 
     edge = b'{"src":"%d","dst":"2","rank":"0"}'
-    for values in ((b"\xff\xfe{", b" " + edge % 1), (edge % 3,)):
-        feeds.upsert_batch(feeds.decode_follow(messages(*values)), 0, f"{scratch}/s", ["src", "dst", "rank"])
-    assert sorted(r.src for r in feeds.current_table(spark, f"{scratch}/s").collect()) == [1, 3]
-    bad = spark.read.parquet(f"{scratch}/s/quarantine").collect()
-    assert [bytes(r["_value"]) for r in bad] == [b"\xff\xfe{"]
+    store = GraphStore(spark, f"{scratch}/s")
+    for values in ((b"\xff\xfe{", b" " + edge % 1), (edge % 3,), (b"\xff\xfe{",)):
+        feeds.merge_batch(feeds.decode_follow(messages(*values)), store, "edge", "follow")
+    assert sorted(r.src for r in store.edges("follow").collect()) == [1, 3]
+    assert [bytes(r["value"]) for r in store.read("refused", "follow").collect()] == [b"\xff\xfe{"]
 
 
 def test_changed_statements_are_sent(spark, scratch):
