@@ -13,13 +13,15 @@ survivors are deduplicated to one row per key by a deterministic order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.model import EdgeMapping, LabelSchema, Property, VertexMapping, read_label_schema
-from graphloom.operators.load import LabelLoad, load_edges, load_vertices
+from graphloom.operators.load import KEYS, LabelLoad, kind_of, load_edges, load_vertices, map_label
+from graphloom.operators.mapping import REASON, accepted, rejected
 from graphloom.session import work_dir
 from graphloom.sources.files import landing_table
 from graphloom.store import GraphStore
@@ -130,91 +132,106 @@ def key_validation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _payload_schema(spark: SparkSession, folder: str, table: str) -> str:
-    """The landing table's columns, as a schema for parsing saved payloads."""
-    fields = landing_table(spark, folder, table).schema.fields
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+@dataclass
+class LabelSpec:
+    """One label of a load: its source frame, mapping and declared schema."""
+
+    source: DataFrame
+    mapping: VertexMapping | EdgeMapping
+    schema: LabelSchema | None
 
 
-def replay_failures(spark: SparkSession, folder: str, failures: DataFrame) -> tuple[DataFrame, dict]:
-    """Retry saved failures: ``label, payload, key, status, reason, attempt`` per
-    distinct (label, payload), plus the loads of the rows that now pass.
+def replay(failures: DataFrame, item: LabelSpec, repair: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Refused rows of one label, mapped again as if they came now.
 
-    A payload is the refused source row as JSON.  Account rows need a valid
-    integer key and an age within int8 (or null); follow rows need valid
-    endpoint keys and a rank.  A row that a later check of the load refuses fails
-    with that reason, and so does every row of another label: none is lost.
+    ``failures`` has a ``payload``, the refused source row as JSON; all its columns are
+    carried along.  ``repair`` may change the source columns first.  Rows refused again
+    have a ``_reason``.
     """
-    from graphloom.functions.keys import int_key_reason, parse_int_key
+    schema = item.source.schema
+    fields = F.from_json("payload", schema, {"mode": "PERMISSIVE"})
+    carried = [F.col(c).alias(f"_saved_{c}") for c in failures.columns]
+    rows = failures.select(fields.alias("_row"), *carried).select("_row.*", *[f"_saved_{c}" for c in failures.columns])
+    return map_label(repair(rows) if repair else rows, item.mapping, item.schema,
+                     tuple(f"_saved_{c}" for c in failures.columns))
 
-    if "attempt" not in failures.columns:  # the rejects of a load, not yet retried
-        failures = failures.withColumn("attempt", F.lit(0))
-    distinct = failures.groupBy("label", "payload").agg(F.max("attempt").alias("attempt"))
-    account_schema_ = _payload_schema(spark, folder, "account_rows")
-    follow_schema_ = _payload_schema(spark, folder, "follow_rows")
-    acc = distinct.where(F.col("label") == "account").withColumn("p", F.from_json("payload", account_schema_))
-    acc_reason = F.coalesce(
-        F.when(F.col("p").isNull(), F.lit("payload is not json")),
-        F.when(int_key_reason(F.col("p.acct_key")).isNotNull(),
-               F.concat(F.lit("id: "), int_key_reason(F.col("p.acct_key")))),
-        F.when(F.col("p.age").isNotNull() & ~F.col("p.age").between(-128, 127), F.lit("age out of range for int8")),
-    )
-    acc_status = acc.select(
-        "label", "payload",
-        parse_int_key(F.col("p.acct_key")).cast("string").alias("key"),
-        acc_reason.alias("reason"), "attempt", "p",
-    )
-    fol = distinct.where(F.col("label") == "follow").withColumn("p", F.from_json("payload", follow_schema_))
-    fol_reason = F.coalesce(
-        F.when(F.col("p").isNull(), F.lit("payload is not json")),
-        F.when(int_key_reason(F.col("p.src_key")).isNotNull(),
-               F.concat(F.lit("src: "), int_key_reason(F.col("p.src_key")))),
-        F.when(int_key_reason(F.col("p.dst_key")).isNotNull(),
-               F.concat(F.lit("dst: "), int_key_reason(F.col("p.dst_key")))),
-        F.when(F.col("p.rank").isNull(), F.lit("rank: null")),
-    )
-    fol_key = F.concat(
-        parse_int_key(F.col("p.src_key")).cast("string"), F.lit("->"),
-        parse_int_key(F.col("p.dst_key")).cast("string"), F.lit("@"), F.col("p.rank").cast("string"),
-    )
-    fol_status = fol.select("label", "payload", fol_key.alias("key"), fol_reason.alias("reason"), "attempt", "p")
-    other = distinct.where(~F.coalesce(F.col("label").isin("account", "follow"), F.lit(False))).select(
-        "label", "payload", F.lit(None).cast("string").alias("key"), F.lit("no mapping for this label").alias("reason"), "attempt")
-    loads = {
-        "account": load_vertices(acc_status.where(F.col("reason").isNull()).select("p.*"), ACCOUNT, account_schema(spark, folder)),
-        "follow": load_edges(fol_status.where(F.col("reason").isNull()).select("p.*"), FOLLOW, FOLLOW_SCHEMA),
-    }
 
-    def checked(df: DataFrame, load: LabelLoad) -> DataFrame:
-        """Statuses with the reason of the load's own checks where only those refuse the row."""
-        refused = load.rejects.groupBy(F.col("payload").alias("row")).agg(F.min("reason").alias("late"))
-        return df.withColumn("row", F.to_json("p")).join(refused, "row", "left").select(
-            "label", "payload", "key", F.coalesce("reason", "late").alias("reason"), "attempt")
+def merge_accepted(store: GraphStore, mapped: DataFrame, mapping: VertexMapping | EdgeMapping) -> DataFrame:
+    """Merge the accepted rows into the stored label; a newer stored row stays."""
+    kind = kind_of(mapping)
+    good = accepted(mapped).drop(*[c for c in mapped.columns if c.startswith("_saved_")])
+    return store.merge(kind, mapping.label, good, KEYS[kind])
 
-    status = checked(acc_status, loads["account"]).unionByName(checked(fol_status, loads["follow"])).unionByName(other)
-    return status.select(
-        "label", "payload", "key",
-        F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("failed")).alias("status"),
-        "reason", (F.col("attempt") + 1).cast("int").alias("attempt"),
-    ), loads
 
+def replay_into(store: GraphStore, spark: SparkSession, folder: str, failures: DataFrame) -> DataFrame:
+    """Replay saved failures into the store's label tables; save what fails again.
 
-def _merge_into(store: GraphStore, kind: str, label: str, rows: DataFrame, key: list[str]) -> DataFrame:
-    from graphloom.operators.mutations import upsert
+    Returns ``label, payload, key, status, reason, attempt`` per distinct (label, payload).
+    Rows of a label without a mapping fail with that reason, so none is lost.
+    """
+    if "attempt" not in failures.columns:  # the rejects of a load, not yet retried
+        failures = failures.withColumn("attempt", F.lit(0))
+    distinct = failures.groupBy("label", "payload").agg(F.max("attempt").alias("attempt")).persist()
+    known = {item.mapping.label: item for item in label_specs(spark, folder)}
+    parts = [distinct.where(~F.coalesce(F.col("label").isin(*known), F.lit(False))).select(
+        "label", "payload", F.lit(None).cast("string").alias("key"), F.lit("no mapping for this label").alias("reason"), "attempt")]
+    for label, item in known.items():
+        mapped = replay(distinct.where(F.col("label") == label), item)
+        merge_accepted(store, mapped, item.mapping)
+        key = F.col("id").cast("string") if kind_of(item.mapping) == "vertex" else F.concat(
+            F.col("src").cast("string"), F.lit("->"), F.col("dst").cast("string"), F.lit("@"), F.col("rank").cast("string"))
+        parts.append(mapped.select(
+            F.col("_saved_label").alias("label"), F.col("_saved_payload").alias("payload"), key.alias("key"),
+            F.col(REASON).alias("reason"), F.col("_saved_attempt").alias("attempt")))
+    status = store.write("replay", "status", _union(parts).select(
+        "label", "payload", "key", F.when(F.col("reason").isNull(), "loaded").otherwise("failed").alias("status"),
+        "reason", (F.col("attempt") + 1).cast("int").alias("attempt")))
+    distinct.unpersist()
+    store.write("quarantine", "replay", status.where(F.col("status") == "failed"))
+    return status
 
-    if store.exists(kind, label):
-        return store.write(kind, label, upsert(store.read(kind, label), rows, key))
-    return store.write(kind, label, rows)
 
+def trimmed_keys(rows: DataFrame) -> DataFrame:
+    """Source rows without blanks around their keys and currency."""
+    texts = [c for c in ("acct_key", "src_key", "dst_key", "currency") if c in rows.columns]
+    return rows.withColumns({c: F.trim(c) for c in texts})
 
-def replay_into(store: GraphStore, spark: SparkSession, folder: str, failures: DataFrame) -> DataFrame:
-    """Replay saved failures into the store's label tables; save what fails again."""
-    status, loads = replay_failures(spark, folder, failures)
-    status = store.write("replay", "status", status)
-    _merge_into(store, "vertex", "account", loads["account"].table, ["id"])
-    _merge_into(store, "edge", "follow", loads["follow"].table, ["src", "dst", "rank"])
-    store.write("quarantine", "replay", status.where(F.col("status") == "failed"))
-    return status
+
+def repair_and_replay(store: GraphStore, item: LabelSpec, repair: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Repair the quarantined rows of a label and load them again.
+
+    Accepted rows compete with the stored ones by the label's own order, and rows
+    refused again become the label's quarantine.  Returns ``label, rejected, loaded,
+    failed, stored``, where each copy of a refused row counts.
+    """
+    label = item.mapping.label
+    rejects = store.read("quarantine", label)
+    again = store.write("replay", label, replay(rejects, item, repair))
+    table = merge_accepted(store, again, item.mapping)
+    store.write("quarantine", label, rejected(again, label, kind_of(item.mapping)))
+    bad = F.col(REASON).isNotNull().cast("long")
+    counted = again.select(F.lit(1).alias("rejected"), (1 - bad).alias("loaded"), bad.alias("failed"), F.lit(0).alias("stored"))
+    counted = counted.unionByName(table.select(*[F.lit(int(c == "stored")).alias(c) for c in counted.columns]))
+    return counted.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counted.columns]).select(
+        F.lit(label).alias("label"), *counted.columns)
+
+
+def load_repair_replay(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load all labels, repair the rows each load refused, replay them and save what still fails.
+
+    With ``root`` the labels of an earlier run are kept, and only what its last replay
+    refused is tried again.
+    """
+    store = GraphStore(spark, root or work_dir(spark, "repair-replay"))
+    counts = []
+    for item in label_specs(spark, folder):
+        kind, label = kind_of(item.mapping), item.mapping.label
+        if not store.exists("quarantine", label):
+            mapped = map_label(item.source, item.mapping, item.schema)
+            merge_accepted(store, mapped, item.mapping)
+            store.write("quarantine", label, rejected(mapped, label, kind))
+        counts.append(repair_and_replay(store, item, trimmed_keys))
+    return _union(counts)
 
 
 def failure_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,15 +240,6 @@ def failure_replay(spark: SparkSession, folder: str) -> DataFrame:
     return replay_into(store, spark, folder, landing_table(spark, folder, "load_failures"))
 
 
-@dataclass
-class LabelSpec:
-    """One label of a load: its source frame, mapping and declared schema."""
-
-    source: DataFrame
-    mapping: VertexMapping | EdgeMapping
-    schema: LabelSchema | None
-
-
 @dataclass
 class LoadSpec:
     """A whole load: vertex labels, edge labels, saved failures to replay once,
@@ -260,20 +268,18 @@ def load_graph(spark: SparkSession, spec: LoadSpec, store: GraphStore | None, fo
                 F.col("count").alias("rows")))
         return _union(parts)
     for item in spec.vertices + spec.edges:
-        if isinstance(item.mapping, VertexMapping):
-            label_load = load_vertices(item.source, item.mapping, item.schema)
-        else:
-            label_load = load_edges(item.source, item.mapping, item.schema)
-        table = store.write(label_load.kind, label_load.label, label_load.table)
-        rejects = store.write("quarantine", label_load.label, label_load.rejects)
+        kind, label = kind_of(item.mapping), item.mapping.label
+        mapped = map_label(item.source, item.mapping, item.schema)
+        table = store.replace(kind, label, accepted(mapped), KEYS[kind])
+        rejects = store.write("quarantine", label, rejected(mapped, label, kind))
         if spec.max_errors is not None:
             n_rejected = rejects.count()
             if n_rejected > spec.max_errors:
                 raise RuntimeError(
-                    f"label {label_load.label}: {n_rejected} rejected rows exceed max_errors={spec.max_errors}")
+                    f"label {label}: {n_rejected} rejected rows exceed max_errors={spec.max_errors}")
         for frame, status in ((table, "loaded"), (rejects, "rejected")):
             parts.append(frame.groupBy().count().select(
-                F.lit(label_load.label).alias("label"), F.lit(status).alias("status"), F.col("count").alias("rows")))
+                F.lit(label).alias("label"), F.lit(status).alias("status"), F.col("count").alias("rows")))
     if spec.failures is not None:
         status = replay_into(store, spark, folder, spec.failures)
         parts.append(status.groupBy(
@@ -290,16 +296,19 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def label_specs(spark: SparkSession, folder: str) -> list[LabelSpec]:
+    """The account, follow and payment labels of a folder of landing tables, vertices first."""
+    return [
+        LabelSpec(landing_table(spark, folder, "account_rows"), ACCOUNT, account_schema(spark, folder)),
+        LabelSpec(landing_table(spark, folder, "follow_rows"), FOLLOW, FOLLOW_SCHEMA),
+        LabelSpec(landing_table(spark, folder, "payment_rows"), PAYMENT, payment_schema(spark, folder)),
+    ]
+
+
 def graph_spec(spark: SparkSession, folder: str) -> LoadSpec:
-    """The account, follow and payment labels of a folder of landing tables."""
-    return LoadSpec(
-        vertices=[LabelSpec(landing_table(spark, folder, "account_rows"), ACCOUNT, account_schema(spark, folder))],
-        edges=[
-            LabelSpec(landing_table(spark, folder, "follow_rows"), FOLLOW, FOLLOW_SCHEMA),
-            LabelSpec(landing_table(spark, folder, "payment_rows"), PAYMENT, payment_schema(spark, folder)),
-        ],
-        failures=landing_table(spark, folder, "load_failures"),
-    )
+    """All labels of a folder of landing tables, and its saved failures."""
+    accounts, *edges = label_specs(spark, folder)
+    return LoadSpec([accounts], edges, landing_table(spark, folder, "load_failures"))
 
 
 def graph_load_report(spark: SparkSession, folder: str) -> DataFrame:

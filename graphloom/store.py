@@ -103,6 +103,10 @@ class GraphStore:
         self._record(kind, label, Version(v, {None: folder}, 0))
         return self.spark.read.parquet(path)
 
+    def replace(self, kind: str, label: str, rows: DataFrame, key: list[str], buckets: int = 64) -> DataFrame:
+        """Write a table anew from ``rows`` alone, one row per ``key`` as ``merge`` does."""
+        return self._merge(kind, label, rows, key, buckets, {})
+
     def merge(self, kind: str, label: str, rows: DataFrame, key: list[str], buckets: int = 64) -> DataFrame:
         """Add ``rows`` to a table with one row per ``key``, the greatest by ``_order``; returns the table.
 
@@ -112,15 +116,18 @@ class GraphStore:
         into a table; choose it so that a bucket is worth rewriting for a few rows.
         """
         latest = self._latest(kind, label)
-        buckets = latest.buckets if latest and latest.buckets else buckets
+        if latest and latest.buckets:
+            buckets = latest.buckets
+        return self._merge(kind, label, rows, key, buckets, latest.folders if latest else {})
+
+    def _merge(self, kind: str, label: str, rows: DataFrame, key: list[str], buckets: int, old: dict[int | None, str]) -> DataFrame:
 
         def in_buckets(df: DataFrame) -> DataFrame:
             return df.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
 
         rows = in_buckets(rows).persist()
         touched = {r[0] for r in rows.select("_bucket").distinct().collect()}  # at most one value a bucket
-        old = dict(latest.folders) if latest else {}
-        if latest and not touched:
+        if old and not touched:
             rows.unpersist()
             return self.read(kind, label)
         stale = [f for b, f in old.items() if b in touched or b is None]
@@ -129,7 +136,7 @@ class GraphStore:
             stored = self.spark.read.parquet(*[f"{self._base(kind, label)}/{f}" for f in stale])
             merged = in_buckets(stored).unionByName(rows, allowMissingColumns=True)
         merged = latest_per_key(merged, ["_bucket", *key], [ORDER])
-        number = latest.number + 1 if latest else 1
+        number = self.version(kind, label) + 1
         folder = f"v{number}-{uuid.uuid4().hex[:12]}"
         path = f"{self._base(kind, label)}/{folder}"
         if not touched:  # a new table without rows
