@@ -254,7 +254,7 @@ def test_change_sets_apply_in_batch_order(spark):
         "change_id long, batch_no int, op string, target string, vid long, src long, dst long, rank long, "
         "name string, age long, city string, strength double, note string, fields array<string>, changed_at timestamp_ntz",
     )
-    acc, fol, unmatched = apply_change_sets(accounts, follows, changes, [1, 2])
+    acc, fol, unmatched = apply_change_sets(accounts, follows, changes)
     assert sorted(map(tuple, acc.collect())) == [(1, "a", 11, "x"), (3, "c", 30, "z")]
     assert sorted((r.src, r.dst, r.rank, r.strength, r.note) for r in fol.collect()) == [(3, 1, 0, 5.0, "new")]
     assert [(r.batch_no, r.target, r.vid) for r in unmatched.collect()] == [(2, "account", 9)]
