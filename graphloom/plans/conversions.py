@@ -175,18 +175,26 @@ def wide_column_pivot(spark: SparkSession, folder: str) -> DataFrame:
 def ranged_extract_resume(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Payments in 16 even ranges by (payment_id, other columns), each written before it counts.
 
-    ``state`` is the folder of an earlier extract of the same rows: its finished
-    ranges are kept and only the others are extracted.  Default: a new folder.
+    ``state`` is the folder of an earlier extract: its finished ranges are kept and only the
+    keys of the others are read.  A source that has changed since is refused.  Default: a
+    new folder.
     """
     store = GraphStore(spark, state or work_dir(spark, "ranged-extract"))
-    unfinished = [r for r in range(16) if not store.exists("range", str(r))]
-    if unfinished:
-        rows = landing_table(spark, folder, "payment_rows")
-        order = ["payment_id"] + [c for c in rows.columns if c != "payment_id"]
-        ranges = cut_lineage(ranged.ranged_extract(rows, order, 16, set(range(16)) - set(unfinished))
-                             .select("payment_id", "range", "position"))
-        for r in unfinished:
-            store.write("range", str(r), ranges.where(F.col("range") == r))
+    rows = landing_table(spark, folder, "payment_rows")
+    order = ["payment_id"] + [c for c in rows.columns if c != "payment_id"]
+    columns = ["payment_id", "range", "position"]
+    if not store.exists("extract", "plan"):
+        ranges = cut_lineage(ranged.ranged_extract(rows, order, 16).select(*columns, F.xxhash64(*order).alias("digest")))
+        store.write("extract", "plan", ranged.plan_ranges(ranges, "payment_id", 16))
+        for r in range(16):
+            store.write("range", str(r), ranges.where(F.col("range") == r).select(columns))
+    else:
+        plan = store.read("extract", "plan").collect()
+        ranged.check_plan(plan, rows.count(), 16)
+        for planned in plan:
+            if not store.exists("range", str(planned["range"])):
+                missing = ranged.planned_range(rows, "payment_id", order, planned)
+                store.write("range", str(planned["range"]), missing.select(columns))
     out = store.read("range", "0")
     for r in range(1, 16):
         out = out.unionByName(store.read("range", str(r)))

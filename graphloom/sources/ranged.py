@@ -2,8 +2,9 @@
 
 The source is ordered by a unique key and cut into ``parallel`` ranges of
 consecutive rows; with N rows the first ``N mod parallel`` ranges hold one row
-more.  Each extracted range is recorded in a progress table when the caller
-marks it finished; a rerun reads only the ranges not yet recorded.  Row
+more.  The first pass saves a plan: for every range its positions, its first and last
+key and a digest of its rows.  A later run reads a missing range by a filter on the
+key, which reaches the source, and refuses a source that has changed.  Row
 positions come from ``number_rows`` (range partitioning, no single-task
 window), materialised once so positions cannot shift between passes.
 """
@@ -12,9 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from graphloom.operators.batches import number_rows
 
@@ -41,30 +41,40 @@ def range_bounds(n_rows: int, parallel: int) -> list[tuple[int, int, int]]:
     return out
 
 
-def read_progress(spark: SparkSession, progress_path: str, n_rows: int, parallel: int) -> set[int]:
-    """Finished ranges recorded in ``progress_path`` (``range, start, end`` rows).
+def plan_ranges(ranges: DataFrame, key: str, parallel: int) -> DataFrame:
+    """The plan of an extract: one row per range, from rows with ``range, position, digest``.
 
-    Saved state counts only when it names all ``parallel`` ranges with the
-    same bounds; a recorded range whose bounds disagree is an error.
+    ``before`` is the position of the first row that has the range's first key, as
+    rows of one key may belong to two ranges.
     """
-    try:
-        saved = spark.read.parquet(progress_path).select("range", "start", "end", "finished").collect()
-    except AnalysisException:
-        return set()
-    bounds = {r: (s, e) for r, s, e in range_bounds(n_rows, parallel)}
-    if {row["range"] for row in saved} != set(bounds):
-        return set()
-    for row in saved:
-        if (row["start"], row["end"]) != bounds[row["range"]]:
-            raise ValueError(f"saved range {row['range']} has position outside its range")
-    return {row["range"] for row in saved if row["finished"]}
-
-
-def save_progress(spark: SparkSession, progress_path: str, n_rows: int, parallel: int,
-                  finished: set[int]) -> None:
-    rows = [(r, s, e, r in finished) for r, s, e in range_bounds(n_rows, parallel)]
-    spark.createDataFrame(rows, "range int, start long, end long, finished boolean").coalesce(1) \
-        .write.mode("overwrite").parquet(progress_path)
+    first_of_key = ranges.groupBy(key).agg(F.min("position").alias("before"))
+    stats = ranges.groupBy("range").agg(
+        F.min(key).alias("first"), F.max(key).alias("last"), F.count("*").alias("rows"), F.bit_xor("digest").alias("digest"))
+    found = {r["range"]: r for r in stats.join(first_of_key, stats["first"] == first_of_key[key], "left").collect()}  # one a range
+    rows = []
+    for number, start, end in range_bounds(sum(r["rows"] for r in found.values()), parallel):
+        r = found.get(number)
+        rows.append((number, start, end, *([r["first"], r["last"], r["before"], r["digest"]] if r else [None] * 4)))
+    kind = ranges.schema[key].dataType.simpleString()
+    return ranges.sparkSession.createDataFrame(
+        rows, f"range int, start long, end long, first {kind}, last {kind}, before long, digest long").coalesce(1)
+
+
+def check_plan(plan: list[Row], n_rows: int, parallel: int) -> None:
+    """Refuse a saved plan that is not of a source with ``n_rows`` rows in ``parallel`` ranges."""
+    if sorted((r["range"], r["start"], r["end"]) for r in plan) != range_bounds(n_rows, parallel):
+        raise ValueError(f"the saved ranges are not those of {n_rows} rows in {parallel} ranges; the source has changed")
+
+
+def planned_range(df: DataFrame, key: str, order_by: Sequence[str], planned: Row) -> DataFrame:
+    """The rows of one planned range with ``range`` and ``position``; only its keys are read."""
+    near = df.where(F.col(key).between(planned["first"], planned["last"]))
+    placed = number_rows(near, order_by, name="position").withColumn("position", F.col("position") + planned["before"])
+    rows = placed.where(F.col("position").between(planned["start"], planned["end"] - 1)).withColumn("range", F.lit(planned["range"]))
+    found = rows.agg(F.bit_xor(F.xxhash64(*order_by)), F.count("*")).first()
+    if tuple(found) != (planned["digest"], planned["end"] - planned["start"]):
+        raise ValueError(f"the rows of range {planned['range']} have changed since the extract began")
+    return rows
 
 
 def ranged_extract(df: DataFrame, order_by: Sequence[str], parallel: int,
