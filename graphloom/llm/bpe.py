@@ -25,8 +25,10 @@ from graphloom.session import ship_module
 
 ship_module(__name__)
 
-#: Most entries of a task's caches of words, arcs and moves, and texts encoded at a time.
-KEPT, TEXTS = 150_000, 200
+#: Most entries of each of a task's caches (words, arcs, moves) by default; about 90 MB.
+KEPT = 500_000
+#: Texts encoded at a time.
+TEXTS = 200
 
 #: The split into words that byte-level vocabularies of this kind expect.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -95,11 +97,11 @@ class MergeAutomaton:
                 queue.append(child)
         self.moves_built = len(self.move)
 
-    def trim(self) -> None:
+    def trim(self, kept: int) -> None:
         """Forget looked-up arcs and moves once there are many; they can be found again."""
-        if len(self.arcs) > KEPT:
+        if len(self.arcs) > kept:
             self.arcs.clear()
-        if len(self.move) > self.moves_built + KEPT:
+        if len(self.move) > self.moves_built + kept:
             self.move = dict(islice(self.move.items(), self.moves_built))
 
     def _move(self, node: int, byte: int) -> int:
@@ -160,7 +162,8 @@ class MergeAutomaton:
 class Tokenizer:
     """A vocabulary file's encoding: added tokens, split into words, automaton."""
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, kept: int = KEPT):
+        self.kept = kept
         data = json.loads(spec)
         model, to_byte = data["model"], printable_bytes()
 
@@ -175,8 +178,9 @@ class Tokenizer:
         self.clear()
 
     def clear(self) -> None:
-        """Empty the cache of encoded words."""
+        """Empty the caches of encoded words."""
         self.paths: dict[str, list[int]] = {t: [i] for t, i in self.added.items()}
+        self.older: dict[str, list[int]] = {}
 
     def words(self, text: str) -> list[str]:
         """The words and added tokens of ``text`` in order, all encoded in ``paths``."""
@@ -185,11 +189,13 @@ class Tokenizer:
         words: list[str] = []
         for i, part in enumerate(parts):
             words += [part] if i % 2 else regex.findall(SPLIT, part)
-        if len(self.paths) > KEPT:
+        if len(self.paths) > self.kept:  # words met again before the next change stay known
+            paths = self.paths
             self.clear()
-        self.automaton.trim()
+            self.older = paths
+        self.automaton.trim(self.kept)
         for word in set(words).difference(self.paths):
-            self.paths[word] = self.automaton.encode(word.encode())
+            self.paths[word] = self.older.get(word) or self.automaton.encode(word.encode())
         return words
 
     def encode(self, text: str) -> list[int]:
@@ -200,7 +206,7 @@ class Tokenizer:
         return self.automaton.decode(ids).decode("utf-8", "replace")
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, ids: bool = False) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: str, ids: bool = False, kept: int = KEPT) -> DataFrame:
     """Encode and decode every document's whole text.
 
     ``vocabulary`` is the path of a byte-level vocabulary file (JSON) that the
@@ -208,12 +214,13 @@ def encode_documents(docs: DataFrame, vocabulary: str, ids: bool = False) -> Dat
     A null text encodes as an empty one (no tokens).  Returns ``doc_id,
     n_tokens, ids_sha256, decoded_sha256`` and, with ``ids``, the token ids
     themselves (``token_ids``).  Memory holds the tokens of a few texts at a time
-    besides the batch being read, and caches of a fixed size.
+    besides the batch being read, and caches of at most ``kept`` entries: fewer save memory
+    and take longer.
     """
     with open(vocabulary, encoding="utf-8") as file:
         spec = file.read()
 
-    tokenizer = Tokenizer(spec)
+    tokenizer = Tokenizer(spec, kept)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names: dict[int, str] = {i: str(i) for i in tokenizer.automaton.labels}

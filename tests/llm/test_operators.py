@@ -74,14 +74,13 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(docs, nothing):
     assert bpe.encode_documents(nothing, path).count() == 0
 
 
-def test_encoding_survives_full_caches(monkeypatch):
+def test_encoding_survives_full_caches():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokenizer = bpe.Tokenizer(open(path, encoding="utf-8").read())
+    spec = open(path, encoding="utf-8").read()
     rng = random.Random(3)
     texts = [prose(rng, "aa", 40) + " é中" for _ in range(50)]
-    expected = [tokenizer.encode(t) for t in texts]
-    monkeypatch.setattr(bpe, "KEPT", 10)
-    assert [tokenizer.encode(t) for t in texts] == expected
+    large, small = bpe.Tokenizer(spec), bpe.Tokenizer(spec, kept=10)
+    assert [small.encode(t) for t in texts] == [large.encode(t) for t in texts]
 
 
 def test_near_duplicates_equal_brute_force(docs, nothing):
