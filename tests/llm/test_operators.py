@@ -157,6 +157,45 @@ def test_a_passage_of_very_many_documents_is_found_in_each(spark):
         (i, 50, 109, 0) for i in range(1, count)]
 
 
+def test_a_document_with_part_of_a_passage_hides_no_other(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(30):
+        shared = [f"w{i}x{rng.randrange(10**6)}" for _ in range(50)]
+        own = [[f"o{i}x{d}x{j}" for j in range(60)] for d in range(3)]
+        part = shared[: 45] if i % 2 else shared[5:]
+        rows += [(d * 100 + i, " ".join(own[d] + (shared if d else part) + own[d][::-1])) for d in range(3)]
+    found = windows.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    spans = {(r["doc_id"], r["first_word"], r["last_word"], r["source_id"], r["source_word"]) for r in found.collect()}
+    assert {(200 + i, 60, 109, 100 + i, 60) for i in range(30)} == spans
+
+
+def test_passages_with_an_inserted_or_deleted_word_are_found_whole(spark):
+    rows = []
+    for i in range(20):
+        shared = [f"w{i}x{j}" for j in range(60)]
+        longer, shorter = shared[:30] + ["new"] + shared[30:], shared[:30] + shared[31:]
+        for d, passage in enumerate((shared, longer, shorter)):
+            own = [f"o{i}x{d}x{j}" for j in range(60)]
+            rows.append((d * 100 + i, " ".join(own + passage + own[::-1])))
+    found = windows.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    whole = {100 * d + i: (60, last, i) for i in range(20) for d, last in ((1, 120), (2, 118))}
+    spans: dict[int, set] = {}
+    for r in found.collect():
+        spans.setdefault(r["doc_id"], set()).add((r["first_word"], r["last_word"], r["source_id"]))
+    assert spans.keys() == whole.keys()
+    for doc, (first, last, source) in whole.items():  # smaller windows may give parts of it as well
+        assert (first, last, source) in spans[doc] and all(first <= a and b <= last for a, b, _ in spans[doc])
+
+
+def test_block_hashes_do_not_depend_on_the_place():
+    codes = np.random.default_rng(3).integers(0, 1 << 16, 300).astype(np.uint16)
+    twice = np.r_[codes[50:120], codes]
+    found = windows.block_hashes(twice, 46)
+    assert len(found) == len(twice) - 45 and (found[:25] == found[120:145]).all() and len(set(found.tolist())) == len(found) - 25
+    assert len(windows.block_hashes(codes[:10], 46)) == 0
+
+
 def test_compact_windows_cover_every_stretch():
     values = np.random.default_rng(0).permutation(60).astype(np.uint64)
     found = windows.compact_windows(values, 7)
