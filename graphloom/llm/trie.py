@@ -205,6 +205,9 @@ def _with_parents(nodes: DataFrame) -> DataFrame:
 
     Fewer than four parents a task can have more children than a quarter of a task's even
     share; these few are broadcast, so that no task gets all children of a crowded one.
+
+    A parent that is not among ``nodes`` lies below a prefix proven single, so it has the
+    same one conversation as its child.
     """
     tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     crowded = F.col("n_children") > max(nodes.count() // (4 * tasks), 1)
@@ -213,5 +216,5 @@ def _with_parents(nodes: DataFrame) -> DataFrame:
     many, few = parents.where("_crowded").drop("_crowded"), parents.where("not _crowded").drop("_crowded")
     tried = nodes.join(F.broadcast(many), ["above", "check_above"], "left")
     done = F.col("parent_conv_id").isNotNull() | F.col("above").isNull()
-    rest = tried.where(~done).drop("parent_conv_id").join(few, ["above", "check_above"])
-    return tried.where(done).unionByName(rest)
+    rest = tried.where(~done).drop("parent_conv_id").join(few, ["above", "check_above"], "left")
+    return tried.where(done).unionByName(rest.withColumn("parent_conv_id", F.coalesce("parent_conv_id", "conv_id")))

@@ -65,6 +65,14 @@ def test_trie_equals_plain_one(spark, monkeypatch, bits):
     assert sorted(map(tuple, found)) == plain_trie(conversations)
 
 
+def test_prefixes_wrongly_taken_for_shared_stay(spark, monkeypatch):
+    monkeypatch.setattr(trie, "LARGEST_SKETCH_BITS", 10)  # about half of the single prefixes meet others in the sketch
+    conversations = {c: [("user", f"line {c} {i}") for i in range(8)] for c in range(200)}
+    rows = [(c, i, role, text, None, None) for c, turns in conversations.items() for i, (role, text) in enumerate(turns)]
+    found = trie.prefix_trie(spark.createDataFrame(rows, SCHEMA)).fillna(-1, ["parent_conv_id"]).collect()
+    assert sorted(map(tuple, found)) == plain_trie(conversations)
+
+
 def test_one_turn_and_nothing(spark):
     turns = spark.createDataFrame([(3, 1, "user", "hello there", None, None)], SCHEMA)
     found = trie.prefix_trie(turns).fillna(-1, ["parent_conv_id"]).collect()
