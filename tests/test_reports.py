@@ -26,6 +26,14 @@ def test_suggestions_match_a_plain_count(spark, most):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_suggestions_shuffle_no_paths(spark):
+    stars = [(v, 0) for v in range(1, 400)] + [(0, v) for v in range(1000, 1400)]  # 159,600 paths over one account
+    found = reports.suggest(spark.createDataFrame(stars, "src long, dst long"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and plan.count("Join") == 1 and "collect_list(dst" in plan
+    assert {tuple(r) for r in found.collect()} == {(v, i + 1, 1000 + i, 1) for v in range(1, 400) for i in range(10)}
+
+
 def test_export_differences(spark):
     accounts = spark.createDataFrame([(1, "Ann", 30), (2, "Bo", None), (3, None, None), (7, "Di", 5)],
                                      "id long, name string, age int")
