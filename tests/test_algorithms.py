@@ -184,6 +184,27 @@ def test_louvain_matches_model(spark, seed):
     assert same_partition(got, louvain_model(edges, 20, 10, 0.5))
 
 
+def test_chosen_communities_join_along_long_paths_and_cycles(spark):
+    chain = [(v, max(v - 1, 0)) for v in range(100)]
+    cycle = [(200, 201), (201, 202), (202, 200), (203, 201)]
+    chosen = chain + cycle + [(300, 300)]
+    level = spark.createDataFrame([(v, 1.0, v) for v, _ in chosen], "v bigint, k double, c bigint")
+    after, moved = communities._regroup(level, spark.createDataFrame(chosen, "v bigint, c bigint"), len(chosen))
+    assert as_map(after, "v", "c") == weak_components(chosen)
+    assert moved == 99 + 3
+
+
+def test_louvain_round_takes_few_jobs(spark):
+    edges = edges_df(spark, [(a, b, 1.0) for a, b in random_graph(14, n=16, m=40)])
+    sc = spark.sparkContext
+    sc.setJobGroup("louvain-jobs", "one round of one level")
+    try:
+        communities.louvain(edges, max_iter=0, internal_iter=1, tol=0.5)
+        assert len(sc.statusTracker().getJobIdsForGroup("louvain-jobs")) <= 55
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_louvain_on_follow_graph_matches_model(spark, tiny):
     from graphs import louvain as louvain_model
     from graphs import same_partition
