@@ -7,7 +7,9 @@ edge); only counts of changed rows reach the driver, to decide convergence.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.operators.centrality import degrees
@@ -205,33 +207,74 @@ def label_propagation(edges: DataFrame, max_iter: int = 20) -> DataFrame:
     Each vertex takes the label most frequent among its neighbours' labels
     (every edge votes both ways, parallel edges once each, a self-loop twice
     for the vertex's own label); ties go to the smallest label.
+
+    Votes are laid out once.  While the labels fit a broadcast, votes stay with their
+    receiver and rounds shuffle none of them; else they stay with their sender and each
+    round shuffles them once.
     """
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     state = RoundState()
-    votes_by = state.hold(
-        both_ways(edges.select("src", "dst")).groupBy("src", "dst").agg(F.count("*").alias("n"))
-    )
+    votes = both_ways(edges.select("src", "dst")).groupBy("src", "dst").agg(F.count("*").alias("n"))
     vertices = state.hold(vertices_of(edges))
-    n = vertices.count()
     labels = vertices.select("id", F.col("id").alias("label"))
-    hot = None if fits_broadcast(edges.sparkSession, n, 24) else hot_keys(votes_by, "src")
+    small = fits_broadcast(spark, vertices.count(), 24)
+    if small:
+        favourites = _votes_at_receivers(state.hold(votes.repartition(parts, "dst")))
+    else:
+        favourites = _votes_at_senders(votes, parts, state)
     for _ in range(max_iter):
-        tallies = (
-            join_state(votes_by, labels, "src", n, hot=hot)
-            .groupBy(F.col("dst").alias("v"), "label")
-            .agg(F.sum("n").alias("votes"))
-        )
-        best = tallies.groupBy(F.col("v").alias("id")).agg(
-            F.min(F.struct((-F.col("votes")).alias("nv"), F.col("label").alias("label"))).alias("b")
-        )
-        new = vertices.join(best, "id", "left").join(
-            labels.withColumnRenamed("label", "old"), "id"
-        ).select("id", F.coalesce(F.col("b.label"), F.col("old")).alias("label"))
-        labels, _ = state.keep(new, replaces=labels, lazy=True)
+        new = labels.withColumnRenamed("label", "old")
+        for i, best in enumerate(favourites(labels)):
+            new = new.join(best.withColumnRenamed("label", f"new{i}"), "id", "left")
+        chosen = [c for c in new.columns if c.startswith("new")]
+        # large rounds read the labels often, so a chain of unstored rounds would make huge plans
+        labels, _ = state.keep(new.select("id", F.coalesce(*chosen, "old").alias("label")), replaces=labels, lazy=small)
     out = cut_lineage(labels)
     state.release()
     return out
 
 
+def _favourite(sent: DataFrame) -> DataFrame:
+    """``id, label``: the label with most of the votes ``dst, label, n`` that each vertex got."""
+    tallies = sent.groupBy("dst", "label").agg(F.sum("n").alias("votes"))
+    best = tallies.groupBy(F.col("dst").alias("id")).agg(F.min(F.struct((-F.col("votes")).alias("nv"), "label")).alias("b"))
+    return best.select("id", F.col("b.label").alias("label"))
+
+
+def _votes_at_receivers(votes: DataFrame) -> Callable[[DataFrame], list[DataFrame]]:
+    """Favourite labels from votes partitioned by ``dst``; the labels are broadcast."""
+    def favourites(labels: DataFrame) -> list[DataFrame]:
+        return [_favourite(votes.join(F.broadcast(labels.withColumnRenamed("id", "src")), "src"))]
+
+    return favourites
+
+
+def _votes_at_senders(votes: DataFrame, parts: int, state: RoundState) -> Callable[[DataFrame], list[DataFrame]]:
+    """Favourite labels from votes partitioned by ``src``, each shuffled once to its receiver.
+
+    Hot vertices (see ``hot_keys``) are kept apart: their votes stay spread out and get the
+    few labels by broadcast, and votes for them are added up before they are shuffled.
+    """
+    votes = state.hold(votes)
+    hot = hot_keys(votes, "src")
+    if hot is None:
+        hot = votes.sparkSession.createDataFrame([], "id long")
+    senders = F.broadcast(hot.withColumnRenamed("id", "src"))
+    marked = votes.join(F.broadcast(hot.select(F.col("id").alias("dst"), F.lit(True).alias("hot"))), "dst", "left")
+    of_hot = state.hold(marked.join(senders, "src", "left_semi"))
+    of_rest = state.hold(marked.join(senders, "src", "left_anti").repartition(parts, "src"))
+
+    def favourites(labels: DataFrame) -> list[DataFrame]:
+        known = labels.withColumnRenamed("id", "src")
+        sent = of_rest.join(known, "src").unionByName(of_hot.join(F.broadcast(known.join(senders, "src")), "src"))
+        sent = sent.select("dst", "label", "n", "hot")
+        return [_favourite(sent.where(F.col("hot").isNull()).repartition(parts, "dst")),
+                F.broadcast(_favourite(sent.where("hot")))]
+
+    return favourites
+
+
 def k_core(edges: DataFrame, k: int = 1, max_iter: int = 10) -> DataFrame:
     """``id, degree`` of vertices surviving at most ``max_iter - 1`` peels.
 

@@ -146,6 +146,26 @@ def no_broadcast(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+@pytest.mark.parametrize("hub", [False, True])
+def test_label_propagation_without_broadcast_matches_model(spark, no_broadcast, hub):
+    edges = random_graph(11, n=40, m=70) + [(0, v) for v in range(1, 40) if hub]
+    assert as_map(communities.label_propagation(edges_df(spark, edges), 4)) == label_propagation(edges, 4)
+
+
+def test_label_propagation_rounds_take_few_jobs(spark):
+    edges, sc = edges_df(spark, random_graph(11, n=40, m=70)), spark.sparkContext
+
+    def jobs(rounds):
+        sc.setJobGroup(f"labels-{rounds}", "label propagation")
+        try:
+            communities.label_propagation(edges, rounds)
+            return len(sc.statusTracker().getJobIdsForGroup(f"labels-{rounds}"))
+        finally:
+            sc.setLocalProperty("spark.jobGroup.id", None)
+
+    assert jobs(12) - jobs(4) <= 8 * 5  # votes are not shuffled again in every round
+
+
 def test_betweenness_in_batches_matches_model(spark, no_broadcast):
     edges = random_graph(8, n=9, m=20)
     assert as_map(betweenness.betweenness(edges_df(spark, edges), 3)) == pytest.approx(brandes(edges, 3))
