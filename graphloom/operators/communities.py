@@ -129,14 +129,20 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
     4. remove the found components and repeat on the rest.
     """
     spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     state = RoundState()
-    vertices = vertices_of(edges)
-    n = vertices.count()
-    remaining = cut_lineage(vertices)
+    remaining = cut_lineage(vertices_of(edges))
+    n = remaining.count()
     remaining_edges = cut_lineage(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
     n_left = n
     found = []
 
+    def laid_out(edge_table: DataFrame, *keys: str) -> DataFrame:
+        """Edges partitioned by the keys that rounds join on, so that no round shuffles them."""
+        out = state.hold(edge_table.repartition(parts, *keys))
+        out.count()  # joins know the partitioning of a cached frame only once it is filled
+        return out
+
     def restrict(edge_table: DataFrame, alive: DataFrame) -> DataFrame:
         return (
             edge_table.join(alive.withColumnRenamed("id", "src"), "src", "left_semi")
@@ -161,15 +167,16 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
         # 2. forward colouring: smallest id that reaches each vertex
         colours = cut_lineage(
             _min_label_rounds(
-                remaining_edges, remaining.select("id", F.col("id").alias("label")), n, None, state
+                laid_out(remaining_edges, "src"), remaining.select("id", F.col("id").alias("label")), n, None, state
             )
         )
         # 3. backward search from each root within its colour
-        same = cut_lineage(
+        same = laid_out(
             remaining_edges.join(colours.select(F.col("id").alias("src"), F.col("label").alias("cs")), "src")
             .join(colours.select(F.col("id").alias("dst"), F.col("label").alias("cd")), "dst")
             .where(F.col("cs") == F.col("cd"))
-            .select("src", "dst", F.col("cs").alias("colour"))
+            .select("src", "dst", F.col("cs").alias("colour")),
+            "dst", "colour",
         )
         reached = cut_lineage(
             colours.where(F.col("id") == F.col("label")).select("id", F.col("label").alias("colour"))

@@ -166,6 +166,22 @@ def test_label_propagation_rounds_take_few_jobs(spark):
     assert jobs(12) - jobs(4) <= 8 * 5  # votes are not shuffled again in every round
 
 
+def test_strong_component_rounds_shuffle_no_edges(spark, no_broadcast):
+    sc = spark.sparkContext
+
+    def jobs(length):
+        ring = edges_df(spark, [(v, (v + 1) % length) for v in range(length)])
+        sc.setJobGroup(f"ring-{length}", "strong components")
+        try:
+            assert set(as_map(communities.strongly_connected_components(ring)).values()) == {0}
+            return len(sc.statusTracker().getJobIdsForGroup(f"ring-{length}"))
+        finally:
+            sc.setLocalProperty("spark.jobGroup.id", None)
+
+    # four more vertices are four more rounds of either search; each shuffle is a job
+    assert jobs(8) - jobs(4) <= 4 * 19
+
+
 def test_betweenness_in_batches_matches_model(spark, no_broadcast):
     edges = random_graph(8, n=9, m=20)
     assert as_map(betweenness.betweenness(edges_df(spark, edges), 3)) == pytest.approx(brandes(edges, 3))
