@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from array import array
 from collections.abc import Iterator
 from itertools import accumulate, chain, islice
 
@@ -48,49 +49,53 @@ class MergeAutomaton:
     ``labels`` are the byte strings of tokens by id, ``merges`` pairs of byte
     strings in order of precedence, as learnt from a corpus: a token's own bytes
     encode as that token.
+
+    Tables of pairs have one integer as key, which takes half the memory of a tuple:
+    ``node * 256 + byte`` for moves and ``first id * width + second id`` for tokens.
     """
 
     def __init__(self, labels: dict[int, bytes], merges: list[tuple[bytes, bytes]]):
         self.labels = labels
-        self.ids = ids = {b: i for i, b in labels.items()}
+        ids = {b: i for i, b in labels.items()}
+        self.width = width = max(labels, default=0) + 1
         self.made: dict[int, int] = {}
-        self.parts: dict[int, tuple[int, int]] = {}
-        self.cut: dict[tuple[int, int], int] = {}
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.parts: dict[int, int] = {}
+        self.cut: dict[int, int] = {}
+        self.arcs: dict[int, bool] = {}
         for rank, (a, b) in enumerate(merges, 1):
-            u, v, w = ids[a], ids[b], ids[a + b]
-            self.cut[u, v] = rank
+            pair, w = ids[a] * width + ids[b], ids[a + b]
+            self.cut[pair] = rank
             if w not in self.made:
-                self.made[w], self.parts[w] = rank, (u, v)
-        self._suffix_table()
+                self.made[w], self.parts[w] = rank, pair
+        self._suffix_table(ids)
 
-    def _suffix_table(self) -> None:
+    def _suffix_table(self, ids: dict[bytes, int]) -> None:
         """Byte transitions that keep the longest token ending at each position:
-        ``move[node, byte]``, ``ends[node]`` (that token's id) and ``shorter[id]``
+        ``move``, ``ends[node]`` (that token's id) and ``shorter[id]``
         (the next shorter token ending there; -1 when there is none)."""
-        self.move: dict[tuple[int, int], int] = {}
+        self.move: dict[int, int] = {}
         strings = [b""]
-        for label in self.ids:
+        for label in ids:
             node = 0
             for i, byte in enumerate(label, 1):
-                if (node, byte) not in self.move:
-                    self.move[node, byte] = len(strings)
+                if node * 256 + byte not in self.move:
+                    self.move[node * 256 + byte] = len(strings)
                     strings.append(label[:i])
-                node = self.move[node, byte]
-        self.back = [0] * len(strings)
-        self.ends = [-1] * len(strings)
+                node = self.move[node * 256 + byte]
+        self.back = array("i", [0]) * len(strings)
+        self.ends = array("i", [-1]) * len(strings)
         self.shorter: dict[int, int] = {}
         children: list[list[tuple[int, int]]] = [[] for _ in strings]
-        for (node, byte), child in self.move.items():
-            children[node].append((byte, child))
+        for step, child in self.move.items():
+            children[step // 256].append((step % 256, child))
         queue = [0]
         for node in queue:
             for byte, child in children[node]:
                 at = self.back[node]
-                while node and (at, byte) not in self.move and at:
+                while node and at * 256 + byte not in self.move and at:
                     at = self.back[at]
-                self.back[child] = self.move.get((at, byte), 0) if node else 0
-                rest, whole = self.ends[self.back[child]], self.ids.get(strings[child])
+                self.back[child] = self.move.get(at * 256 + byte, 0) if node else 0
+                rest, whole = self.ends[self.back[child]], ids.get(strings[child])
                 if whole is not None:
                     self.shorter[whole] = rest
                 self.ends[child] = rest if whole is None else whole
@@ -106,9 +111,9 @@ class MergeAutomaton:
 
     def _move(self, node: int, byte: int) -> int:
         at = node
-        while at and (at, byte) not in self.move:
+        while at and at * 256 + byte not in self.move:
             at = self.back[at]
-        self.move[node, byte] = to = self.move.get((at, byte), 0)
+        self.move[node * 256 + byte] = to = self.move.get(at * 256 + byte, 0)
         return to
 
     def arc(self, state: int, label: int) -> bool:
@@ -116,32 +121,33 @@ class MergeAutomaton:
         the bytes they started from; a cut made while both ends existed removes it."""
         x, y, until = state, label, len(self.cut) + 2
         while True:
-            if self.cut.get((x, y), until) < until:
+            if self.cut.get(x * self.width + y, until) < until:
                 return False
             made_x, made_y = self.made.get(x, 0), self.made.get(y, 0)
             if not made_x and not made_y:
                 return True
             if made_x > made_y:
-                until, x = made_x, self.parts[x][1]
+                until, x = made_x, self.parts[x] % self.width
             else:  # of two equal merges in a row the left one wins
-                until, y = made_y + 1, self.parts[y][0]
+                until, y = made_y + 1, self.parts[y] // self.width
 
     def encode(self, word: bytes) -> list[int]:
         """Token ids of one word: every prefix of it ends in exactly one state."""
         move, ends, shorter, arcs, labels = self.move, self.ends, self.shorter, self.arcs, self.labels
+        width = self.width
         states, node = [-1], 0
         for end, byte in enumerate(word, 1):
-            to = move.get((node, byte))
+            to = move.get(node * 256 + byte)
             node = self._move(node, byte) if to is None else to
             label = ends[node]
             while label >= 0:
                 start = end - len(labels[label])
                 if not start:
                     break
-                arc = (states[start], label)
+                arc = states[start] * width + label
                 known = arcs.get(arc)
                 if known is None:
-                    known = arcs[arc] = self.arc(*arc)
+                    known = arcs[arc] = self.arc(states[start], label)
                 if known:
                     break
                 label = shorter[label]
@@ -179,8 +185,8 @@ class Tokenizer:
 
     def clear(self) -> None:
         """Empty the caches of encoded words."""
-        self.paths: dict[str, list[int]] = {t: [i] for t, i in self.added.items()}
-        self.older: dict[str, list[int]] = {}
+        self.paths: dict[str, tuple[int, ...]] = {t: (i,) for t, i in self.added.items()}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def words(self, text: str) -> list[str]:
         """The words and added tokens of ``text`` in order, all encoded in ``paths``."""
@@ -195,7 +201,7 @@ class Tokenizer:
             self.older = paths
         self.automaton.trim(self.kept)
         for word in set(words).difference(self.paths):
-            self.paths[word] = self.older.get(word) or self.automaton.encode(word.encode())
+            self.paths[word] = self.older.get(word) or tuple(self.automaton.encode(word.encode()))
         return words
 
     def encode(self, text: str) -> list[int]:

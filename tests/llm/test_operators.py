@@ -342,3 +342,22 @@ def test_wrappers_fold_repeats_and_mark_options():
     one = wrappers.fold(["ul", "li", "#x", "/li", "li", "#x", "/li", "/ul"])
     assert one == ["ul", ("+", "li", "#x", "/li"), "/ul"]
     assert wrappers.align(one, [*one, "p"]) == [*one, ("?", "p")]
+
+
+def test_looked_up_arcs_take_little_memory():
+    import tracemalloc
+    from itertools import product
+
+    letters = [bytes([i]) for i in range(97, 123)]
+    merges = list(product(letters, letters))
+    labels = dict(enumerate([bytes([i]) for i in range(256)] + [a + b for a, b in merges]))
+    automaton = bpe.MergeAutomaton(labels, merges)
+    built = len(automaton.arcs) + len(automaton.move)
+    tracemalloc.start()
+    try:
+        for word in product(*[range(97, 123)] * 4):
+            automaton.encode(bytes(word))
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert held / (len(automaton.arcs) + len(automaton.move) - built) < 85
