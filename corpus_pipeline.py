@@ -52,7 +52,7 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text: ``doc_id, n_tokens``, digests of ids and decoded text, and ``token_ids``."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return bpe.encode_documents(docs, vocabulary, ids=True, kept=100_000)  # earlier stages left little memory
+    return bpe.encode_documents(docs, vocabulary, ids=True, kept=30_000)  # earlier stages left little memory
 
 
 STAGES = [

@@ -16,7 +16,7 @@ import hashlib
 import json
 from array import array
 from collections.abc import Iterator
-from itertools import accumulate, chain, islice
+from itertools import accumulate, islice
 
 import pyarrow as pa
 import regex
@@ -58,14 +58,14 @@ class MergeAutomaton:
         self.labels = labels
         ids = {b: i for i, b in labels.items()}
         self.width = width = max(labels, default=0) + 1
-        self.made: dict[int, int] = {}
-        self.parts: dict[int, int] = {}
+        self.made = array("i", [0]) * width  # by id: the merge that made the token, 0 for a byte
+        self.parts = array("q", [0]) * width
         self.cut: dict[int, int] = {}
         self.arcs: dict[int, bool] = {}
         for rank, (a, b) in enumerate(merges, 1):
             pair, w = ids[a] * width + ids[b], ids[a + b]
             self.cut[pair] = rank
-            if w not in self.made:
+            if not self.made[w]:
                 self.made[w], self.parts[w] = rank, pair
         self._suffix_table(ids)
 
@@ -84,7 +84,7 @@ class MergeAutomaton:
                 node = self.move[node * 256 + byte]
         self.back = array("i", [0]) * len(strings)
         self.ends = array("i", [-1]) * len(strings)
-        self.shorter: dict[int, int] = {}
+        self.shorter = array("i", [-1]) * self.width
         children: list[list[tuple[int, int]]] = [[] for _ in strings]
         for step, child in self.move.items():
             children[step // 256].append((step % 256, child))
@@ -123,7 +123,7 @@ class MergeAutomaton:
         while True:
             if self.cut.get(x * self.width + y, until) < until:
                 return False
-            made_x, made_y = self.made.get(x, 0), self.made.get(y, 0)
+            made_x, made_y = self.made[x], self.made[y]
             if not made_x and not made_y:
                 return True
             if made_x > made_y:
@@ -184,9 +184,10 @@ class Tokenizer:
         self.clear()
 
     def clear(self) -> None:
-        """Empty the caches of encoded words."""
-        self.paths: dict[str, tuple[int, ...]] = {t: (i,) for t, i in self.added.items()}
-        self.older: dict[str, tuple[int, ...]] = {}
+        """Empty the caches of encoded words, whose ids are kept as the bytes of an integer
+        array: a tuple of integers takes several times the memory."""
+        self.paths: dict[str, bytes] = {t: array("i", [i]).tobytes() for t, i in self.added.items()}
+        self.older: dict[str, bytes] = {}
 
     def words(self, text: str) -> list[str]:
         """The words and added tokens of ``text`` in order, all encoded in ``paths``."""
@@ -201,12 +202,12 @@ class Tokenizer:
             self.older = paths
         self.automaton.trim(self.kept)
         for word in set(words).difference(self.paths):
-            self.paths[word] = self.older.get(word) or tuple(self.automaton.encode(word.encode()))
+            self.paths[word] = self.older.get(word) or array("i", self.automaton.encode(word.encode())).tobytes()
         return words
 
     def encode(self, text: str) -> list[int]:
         words = self.words(text)  # may start a new cache
-        return list(chain.from_iterable(map(self.paths.__getitem__, words)))
+        return array("i", b"".join(map(self.paths.__getitem__, words))).tolist()
 
     def decode(self, ids: list[int]) -> str:
         return self.automaton.decode(ids).decode("utf-8", "replace")

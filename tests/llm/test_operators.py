@@ -6,7 +6,10 @@ All texts, vectors and pages here are made up for the tests.
 from __future__ import annotations
 
 import os
+import pickle
 import random
+import string
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -83,6 +86,19 @@ def test_encoding_survives_full_caches():
     assert [small.encode(t) for t in texts] == [large.encode(t) for t in texts]
 
 
+def test_encoder_with_many_words_takes_little_memory():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    stored = pickle.dumps(bpe.Tokenizer(open(path, encoding="utf-8").read()))
+    rng = random.Random(4)
+    words = " ".join("".join(rng.choices(string.ascii_lowercase, k=10)) for _ in range(20_000))
+    tracemalloc.start()
+    tokenizer = pickle.loads(stored)
+    tokenizer.words(words)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 45e6
+
+
 def test_near_duplicates_equal_brute_force(docs, nothing):
     rows = sorted(simhash.near_duplicates(docs).collect())
     prints = np.array([int(r["fingerprint"], 16) for r in rows], np.uint64)
